@@ -42,4 +42,4 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def calendar_day(date_time: Column | str) -> Column:
     """Calendar date of the first ten characters read as MM/dd/yyyy; null unless a real date."""
     prefix = F.substring(_col(date_time), 1, 10)
-    return F.when(prefix.rlike(DAY_SHAPE), F.try_to_date(prefix, F.lit(DAY_FORMAT)))
+    return F.when(prefix.rlike(DAY_SHAPE), F.try_to_date(prefix, DAY_FORMAT))
