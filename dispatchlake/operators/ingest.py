@@ -86,7 +86,8 @@ def classify_lines(
         if name == "report_location":
             c = strip_quotes(c)
         cols.append(F.when(usable, escape_apostrophes(c)).alias(name))
-    return parts.select(*keep, F.col(line).alias("line"), status.alias("status"), n.cast("int").alias("field_count"), *cols)
+    raw = [] if "line" in keep else [F.col(line).alias("line")]
+    return parts.select(*keep, *raw, status.alias("status"), n.cast("int").alias("field_count"), *cols)
 
 
 def accepted_rows(classified: DataFrame, keep: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
@@ -96,8 +97,9 @@ def accepted_rows(classified: DataFrame, keep: Sequence[str] = POSITION_COLUMNS)
 
 def rejected_rows(classified: DataFrame, keep: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
     """Lines that cannot be stored, with the reason (header lines are not rejects)."""
+    raw = [] if "line" in keep else ["line"]
     return classified.filter(F.col("status").isin(TOO_MANY_FIELDS, EMPTY_KEY)).select(
-        *keep, "line", F.col("status").alias("reason")
+        *keep, *raw, F.col("status").alias("reason")
     )
 
 
