@@ -190,3 +190,22 @@ SELECT (SELECT count(*) FROM call_feed_lines) AS lines_read,
        (SELECT count(*) FROM docs) AS export_days,
        (SELECT coalesce(sum(size_bytes), 0) FROM docs) AS exported_bytes
 """
+
+MERGE_FEED_INTO_STORE_SQL = WITH_FEED + """
+SELECT incident_id AS id, address, call_type AS calltype, date_time AS calltime, latitude, longitude,
+       report_location AS location, true AS from_feed
+FROM calls
+UNION ALL
+SELECT id, address, calltype, calltime, latitude, longitude, location, false AS from_feed
+FROM incident_store s WHERE NOT EXISTS (SELECT 1 FROM calls c WHERE c.incident_id = s.id)
+"""
+
+RESTART_INGEST_AFTER_STOP_SQL = FEED_CALLS_SQL
+
+STREAMING_CALLS_UPSERT_SQL = FEED_CALLS_SQL
+
+STREAMING_TYPE_COUNTS_SQL = WITH_FEED + """
+SELECT regexp_replace(call_type, '["|,-]', '', 'g') AS call_type, count(*) AS count FROM calls GROUP BY 1
+"""
+
+STREAMING_DAILY_FIRE_DOCUMENTS_SQL = FIRE_DAILY_EXPORT_JOB_SQL

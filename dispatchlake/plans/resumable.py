@@ -1,0 +1,58 @@
+"""Ingest that can be stopped and restarted: files applied one step at a time, in path order,
+each step committed before the next begins."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dispatchlake.operators.ingest import classify_lines
+from dispatchlake.operators.outcomes import ingest_outcomes, outcome_rejects
+from dispatchlake.plans.common import feed_lines
+from dispatchlake.schema import CALL_FIELDS, POSITION_COLUMNS
+from dispatchlake.session import scratch_path
+from dispatchlake.sources.calls_log import CallsLog
+
+
+def ingest_files_resumable(
+    spark: SparkSession,
+    lines: DataFrame,
+    root: str,
+    files_per_step: int = 1,
+    max_steps: int | None = None,
+) -> CallsLog:
+    """Apply the feed file by file into the calls log under ``root``; resume where it stopped.
+
+    The list of file names (one row per file) is read on the driver to plan the steps;
+    each step is a distributed job over that step's lines. ``max_steps`` stops early
+    (as a stop would); calling again continues with the first uncommitted file.
+    """
+    log = CallsLog(spark, root, POSITION_COLUMNS)
+    done = {r.item for r in log.committed().select("item").collect()}
+    last_step = log.committed().agg(F.max("step")).first()[0]
+    next_step = 0 if last_step is None else int(last_step) + 1
+    files = [r.feed_file for r in lines.select("feed_file").distinct().orderBy("feed_file").collect()]
+    pending = [f for f in files if f not in done]
+    steps = [pending[i : i + files_per_step] for i in range(0, len(pending), files_per_step)]
+    for i, group in enumerate(steps):
+        if max_steps is not None and i >= max_steps:
+            break
+        part = lines.filter(F.col("feed_file").isin(group))
+        outcomes = ingest_outcomes(classify_lines(part))
+        latest = outcomes.filter(F.col("kind") == "accepted").select(*CALL_FIELDS, *POSITION_COLUMNS)
+        log.write_step(next_step, latest, outcome_rejects(outcomes))
+        log.commit(next_step, group)
+        next_step += 1
+    return log
+
+
+def restart_ingest_after_stop(spark: SparkSession, data_dir: str, stops: Sequence[int] = (1, 2)) -> DataFrame:
+    """Ingest the feed with stops after the given numbers of steps, restarting each time;
+    returns the final calls table."""
+    root = scratch_path(spark, "resumable")
+    lines = feed_lines(spark, data_dir)
+    for n in stops:
+        ingest_files_resumable(spark, lines, root, max_steps=n)
+    return ingest_files_resumable(spark, lines, root).current()

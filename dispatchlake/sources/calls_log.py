@@ -1,0 +1,88 @@
+"""A calls table kept as committed per-step deltas.
+
+Each step (a feed file, a group of files or a stream micro-batch) writes the latest line
+per incident it saw, with that line's arrival position, into its own folder; a small
+commit record then marks the step done. The current table is the merge of all committed
+deltas, the greatest arrival position winning, which is what applying the steps in order
+would give. Writing a step again replaces only that step's folder, so a step cut short
+and re-run leaves no trace, and the merge never depends on the order of the deltas.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dispatchlake.schema import CALL_FIELDS, POSITION_COLUMNS
+
+_COMMIT_SCHEMA = "step bigint, item string"
+
+
+class CallsLog:
+    def __init__(self, spark: SparkSession, root: str, order: Sequence[str] = POSITION_COLUMNS):
+        self.spark = spark
+        self.root = root
+        self.order = list(order)
+        self.deltas = os.path.join(root, "deltas")
+        self.rejects = os.path.join(root, "rejects")
+        self.commits = os.path.join(root, "commits")
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath)
+
+    def committed(self) -> DataFrame:
+        """(step, item) of every committed step; item names what the step applied."""
+        if not self._exists(self.commits):
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits)
+
+    def write_step(self, step: int, latest: DataFrame, rejects: DataFrame) -> None:
+        """Write one step's latest calls (fields + position) and its rejected lines."""
+        calls = latest.select(*CALL_FIELDS, *self.order).withColumn("step", F.lit(step).cast("bigint"))
+        calls.write.mode("overwrite").parquet(os.path.join(self.deltas, f"step={step}"))
+        rejects.withColumn("step", F.lit(step).cast("bigint")).write.mode("overwrite").parquet(
+            os.path.join(self.rejects, f"step={step}")
+        )
+
+    def commit(self, step: int, items: Sequence[str]) -> None:
+        rows = [(step, item) for item in items] or [(step, "")]
+        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            os.path.join(self.commits, f"step={step}")
+        )
+
+    def _committed_steps(self) -> DataFrame:
+        return self.committed().select("step").distinct()
+
+    def _committed_deltas(self) -> DataFrame | None:
+        if not self._exists(self.deltas):
+            return None
+        deltas = self.spark.read.parquet(self.deltas)
+        # Only steps with a commit record count; a step cut short is ignored.
+        return deltas.join(F.broadcast(self._committed_steps()), "step", "left_semi")
+
+    def current_positions(self) -> DataFrame:
+        """Current calls with the arrival position of the line that supplied them."""
+        deltas = self._committed_deltas()
+        if deltas is None:
+            schema = ", ".join([f"{c} string" for c in CALL_FIELDS] + [f"{c} {'bigint' if c == 'line_no' or c == 'seq' else 'string'}" for c in self.order])
+            return self.spark.createDataFrame([], schema)
+        others = [c for c in CALL_FIELDS if c != "incident_id"]
+        pos = F.struct(*[F.col(c) for c in self.order])
+        w = F.max_by(F.struct(*[F.col(c) for c in others + self.order]), pos)
+        agg = deltas.groupBy("incident_id").agg(w.alias("_w"))
+        return agg.select(*[F.col("incident_id") if c == "incident_id" else F.col(f"_w.{c}").alias(c) for c in CALL_FIELDS], *[F.col(f"_w.{c}").alias(c) for c in self.order])
+
+    def current(self) -> DataFrame:
+        """The current calls table: one row per incident, the latest line winning."""
+        return self.current_positions().select(*CALL_FIELDS)
+
+    def rejected(self) -> DataFrame:
+        if not self._exists(self.rejects):
+            return self.spark.createDataFrame([], "feed_file string, line_no bigint, line string, reason string")
+        return self.spark.read.parquet(self.rejects).join(F.broadcast(self._committed_steps()), "step", "left_semi").drop("step")

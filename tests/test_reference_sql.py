@@ -10,8 +10,10 @@ from dispatchlake.plans import (
     feed_sql,
     flows,
     report_sql,
+    resumable,
     store_jobs,
     store_sql,
+    stream_jobs,
 )
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -35,6 +37,11 @@ CASES = {
     "call_type_frequency_job": (flows.call_type_frequency_job, feed_sql.CALL_TYPE_FREQUENCY_JOB_SQL),
     "fire_daily_export_job": (flows.fire_daily_export_job, feed_sql.FIRE_DAILY_EXPORT_JOB_SQL),
     "run_all_flows": (flows.run_all_flows, feed_sql.RUN_ALL_FLOWS_SQL),
+    "merge_feed_into_store": (flows.merge_feed_into_store, feed_sql.MERGE_FEED_INTO_STORE_SQL),
+    "restart_ingest_after_stop": (resumable.restart_ingest_after_stop, feed_sql.RESTART_INGEST_AFTER_STOP_SQL),
+    "streaming_calls_upsert": (stream_jobs.streaming_calls_upsert, feed_sql.STREAMING_CALLS_UPSERT_SQL),
+    "streaming_type_counts": (stream_jobs.streaming_type_counts, feed_sql.STREAMING_TYPE_COUNTS_SQL),
+    "streaming_daily_fire_documents": (stream_jobs.streaming_daily_fire_documents, feed_sql.STREAMING_DAILY_FIRE_DOCUMENTS_SQL),
     "scan_calls_table": (store_jobs.scan_calls_table, store_sql.SCAN_CALLS_TABLE_SQL),
     "cleanse_call_type": (store_jobs.cleanse_call_type, store_sql.CLEANSE_CALL_TYPE_SQL),
     "filter_fire_calls": (store_jobs.filter_fire_calls, store_sql.FILTER_FIRE_CALLS_SQL),
