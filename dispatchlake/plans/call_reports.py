@@ -221,3 +221,28 @@ def linked_duplicate_calls(spark: SparkSession, data_dir: str, gap_minutes: int
     calls = calls.filter((F.col("address") != "") & F.col("call_time").isNotNull())
     groups = chain_groups(calls, "address", "call_time", "incident_id", gap_seconds=gap_minutes * 60)
     return groups.filter(F.col("group_size") >= 2).select("incident_id", "group_id", "group_size")
+
+
+def call_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """k geographic hotspots of the calls with valid coordinates: centre and member counts."""
+    from dispatchlake.operators.hotspots import hotspot_clusters
+
+    calls = feed_calls(spark, data_dir).filter(coordinate_problem("latitude", "longitude").isNull())
+    points = calls.select(
+        F.col("latitude").cast("double").alias("lat"),
+        F.col("longitude").cast("double").alias("lon"),
+        is_fire("call_type").alias("fire"),
+    )
+    return hotspot_clusters(points, k=k)
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Per cleansed label, forecast daily calls for the ``horizon`` days after the history."""
+    from dispatchlake.operators.forecast import dense_daily_series, forecast
+
+    calls = feed_calls(spark, data_dir)
+    events = calls.select(cleanse_label("call_type").alias("call_type"), calendar_day("date_time").alias("call_day"))
+    # The series (one row per label and day) feeds three aggregations; checkpointing it
+    # to the shared checkpoint folder keeps the feed from being parsed three times.
+    series = dense_daily_series(events.filter(F.col("call_day").isNotNull())).checkpoint(eager=True)
+    return forecast(series, horizon)
