@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from dispatchlake.schema import FEED_LINE_SCHEMA
 
 
-def read_feed_table(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks when the scan yields fewer.
+
+    Line parsing is CPU-bound and a table written as a few large row groups scans as a
+    few tasks. A large input already splits into many more partitions than the cluster
+    has cores, and is left untouched, so no shuffle is added at scale.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
+def read_feed_table(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None, spread_lines: bool = True) -> DataFrame:
     """Feed lines already landed as a table with columns feed_file, line_no, line."""
-    return (
+    df = (
         spark.read.format(fmt)
         .options(**(options or {}))
         .load(path)
         .select(F.col("feed_file").cast("string"), F.col("line_no").cast("bigint"), F.col("line").cast("string"))
     )
+    return spread(df) if spread_lines else df
 
 
 def read_feed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
