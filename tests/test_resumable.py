@@ -1,0 +1,35 @@
+"""The file-by-file ingest survives stops, including one in the middle of a step."""
+
+from pyspark.sql import functions as F
+
+from dispatchlake.operators.ingest import accepted_rows, calls_of, classify_lines, latest_per_incident
+from dispatchlake.plans.resumable import ingest_files_resumable
+from dispatchlake.schema import CALL_FIELDS
+from tests.compare import assert_same_rows, spark_rows
+from tests.feeds import ALL_FILES, feed_frame
+
+
+def test_resume_after_stops_and_cut_short_step(spark, tmp_path):
+    lines = feed_frame(spark, ALL_FILES)
+    root = str(tmp_path / "resumable")
+    log = ingest_files_resumable(spark, lines, root, max_steps=1)
+    assert [r.item for r in log.committed().collect()] == ["feeds/2024/01/01/a.csv.gz"]
+
+    # A stop in the middle of step 1: its delta was written, its commit was not.
+    stale = calls_of(latest_per_incident(accepted_rows(classify_lines(feed_frame(spark, ALL_FILES[2:])))))
+    stale = stale.withColumn("feed_file", F.lit("zzz")).withColumn("line_no", F.lit(99).cast("bigint"))
+    log.write_step(1, stale.select(*CALL_FIELDS, "feed_file", "line_no"), spark.createDataFrame([], "feed_file string, line_no bigint, line string, reason string"))
+    assert_same_rows(
+        spark_rows(log.current()),
+        spark_rows(calls_of(latest_per_incident(accepted_rows(classify_lines(feed_frame(spark, ALL_FILES[:1])))))),
+    )
+
+    log = ingest_files_resumable(spark, lines, root)
+    expected = calls_of(latest_per_incident(accepted_rows(classify_lines(lines))))
+    assert_same_rows(spark_rows(log.current()), spark_rows(expected))
+    assert sorted(r.item for r in log.committed().collect()) == sorted(f for f, _ in ALL_FILES)
+    assert log.rejected().count() == 2
+
+    # Running again applies nothing twice.
+    again = ingest_files_resumable(spark, lines, root)
+    assert again.committed().count() == 3
