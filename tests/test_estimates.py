@@ -87,6 +87,10 @@ def test_forecast_recovers_trend_and_weekday(spark):
 
 def test_forecast_job_covers_every_label(spark, sf_small):
     out = call_reports.daily_volume_forecast(spark, sf_small)
-    labels = feed_calls(spark, sf_small).select(cleanse_label("call_type")).distinct().count()
+    from dispatchlake.functions.timefmt import calendar_day
+
+    # Labels with at least one call on a real calendar day have a history to learn from.
+    dated = feed_calls(spark, sf_small).filter(calendar_day("date_time").isNotNull())
+    labels = dated.select(cleanse_label("call_type")).distinct().count()
     assert out.count() == 14 * labels
     assert out.filter(F.col("forecast_calls") < 0).count() == 0
