@@ -146,14 +146,20 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def superseded_rows(accepted: DataFrame, latest: DataFrame, order: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
+def superseded_rows(accepted: DataFrame, order: Sequence[str] = POSITION_COLUMNS, key: str = "incident_id") -> DataFrame:
     """Accepted lines that are not their incident's last, with the winning position.
 
-    An equi-join on the incident id; a hot incident's partition is split by adaptive
-    skew-join handling rather than sent to a single task.
+    The positions are written once; the winners are a two-phase aggregate over them and
+    are joined back on the incident id, where adaptive skew-join handling splits a hot
+    incident's partition instead of sending it to a single task.
     """
-    w = latest.select("incident_id", *[F.col(c).alias(f"winner_{c}") for c in order])
-    joined = accepted.select(*order, "incident_id").join(w, "incident_id")
+    from dispatchlake.session import materialize
+
+    narrow = materialize(accepted.select(*order, key))
+    position = F.struct(*[F.col(c) for c in order])
+    winners = narrow.groupBy(key).agg(F.max(position).alias("_win"))
+    w = winners.select(key, *[F.col(f"_win.{c}").alias(f"winner_{c}") for c in order])
+    joined = narrow.join(w, key)
     same = F.lit(True)
     for c in order:
         same = same & F.col(c).eqNullSafe(F.col(f"winner_{c}"))

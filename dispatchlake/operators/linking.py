@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispatchlake.session import materialize
+
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -33,6 +35,8 @@ def chain_groups(
         F.col(ident).alias("_id"),
         micros.alias("_t"),
     ).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * _MICROS_PER_SECOND)).cast("bigint"))
+    # Four branches below read these three narrow columns.
+    rows = materialize(rows)
     gap = gap_seconds * _MICROS_PER_SECOND
 
     in_block = Window.partitionBy("_k", "_b").orderBy("_t", "_id")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchlake.session import ensure_checkpoint_dir
+from dispatchlake.session import ensure_checkpoint_dir, materialize
 
 _ID_SHIFT = 33  # monotonically_increasing_id = partition index << 33 | row index
 
@@ -51,7 +51,7 @@ def with_running_max_before(
     file_col: str = "feed_file",
     line_col: str = "line_no",
     name: str = "max_before",
-    block_lines: int = 100_000,
+    block_lines: int = 1_000_000,
 ) -> DataFrame:
     """Add the greatest non-null ``value`` over all rows earlier in (file, line) order.
 
@@ -61,7 +61,8 @@ def with_running_max_before(
     of the same block is a window over at most ``block_lines`` rows.
     """
     block = F.floor((F.col(line_col) - 1) / F.lit(block_lines)).cast("bigint")
-    rows = df.withColumn("_block", block)
+    # Both the block summary and the per-line window read the rows.
+    rows = materialize(df.withColumn("_block", block))
     summary = rows.groupBy(file_col, "_block").agg(F.max(value).alias("_block_max"))
     earlier_blocks = Window.orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(file_col, "_block", F.max("_block_max").over(earlier_blocks).alias("_prefix_max"))

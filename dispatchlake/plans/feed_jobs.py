@@ -87,9 +87,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superseded_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines replaced by a later line of the same incident, with the winner's position."""
-    acc = accepted_feed(spark, data_dir)
-    latest = latest_per_incident(acc)
-    return superseded_rows(acc, latest).select(
+    return superseded_rows(accepted_feed(spark, data_dir)).select(
         "feed_file",
         "line_no",
         "incident_id",

@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -48,6 +49,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For a narrow intermediate that several branches of one plan consume: each branch
+    reads the checkpoint instead of re-running the scan and parse upstream of it, and a
+    lost executor does not force the upstream work to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
