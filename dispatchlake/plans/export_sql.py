@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs over exported documents."""
 
+from dispatchlake.plans.feed_sql import _FIRE_DOCS_BODY, WITH_FEED, fire
+
 # A body is valid when it is one JSON array whose elements are all objects.
 _VALID = """(CASE WHEN NOT json_valid(body) THEN false
                   WHEN json_type(CASE WHEN json_valid(body) THEN body END) <> 'ARRAY' THEN false
@@ -43,3 +45,12 @@ SELECT bucket, object_key, coalesce({_VALID}, false) AS valid,
        octet_length(encode(body)) AS size_bytes
 FROM export_objects
 """
+
+EXPORT_CHANGED_DAYS_SQL = WITH_FEED + f"""
+, new_docs AS ({_FIRE_DOCS_BODY.format(source="calls", fire=fire("call_type"))}),
+earlier AS ({LATEST_EXPORT_PER_DAY_SQL})
+SELECT coalesce(n.call_date, o.object_key) AS call_date,
+       CASE WHEN o.object_key IS NULL THEN 'new' WHEN n.call_date IS NULL THEN 'removed'
+            WHEN n.body = o.body THEN 'unchanged' ELSE 'changed' END AS status
+FROM new_docs n FULL OUTER JOIN earlier o ON n.call_date = o.object_key
+"""

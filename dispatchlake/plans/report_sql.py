@@ -114,3 +114,13 @@ SELECT incident_id, min(incident_id) OVER (PARTITION BY address, g) AS group_id,
        count(*) OVER (PARTITION BY address, g) AS group_size
 FROM grouped QUALIFY count(*) OVER (PARTITION BY address, g) >= 2
 """
+
+LATE_ARRIVING_CALLS_SQL = WITH_FEED + f"""
+, timed AS (SELECT feed_file, line_no, incident_id, {_TIME} AS call_time FROM accepted),
+prior AS (
+    SELECT *, max(call_time) OVER (ORDER BY feed_file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM timed)
+SELECT feed_file, line_no, incident_id, call_time,
+       (epoch_us(newest) - epoch_us(call_time)) / 3600000000.0 AS lag_hours
+FROM prior WHERE call_time IS NOT NULL AND epoch_us(newest) - epoch_us(call_time) > 24 * 3600000000
+"""

@@ -60,6 +60,8 @@ CASES = {
     "read_back_one_day": (export_jobs.read_back_one_day, export_sql.READ_BACK_ONE_DAY_SQL),
     "latest_export_per_day": (export_jobs.latest_export_per_day, export_sql.LATEST_EXPORT_PER_DAY_SQL),
     "export_day_totals": (export_jobs.export_day_totals, export_sql.EXPORT_DAY_TOTALS_SQL),
+    "export_changed_days": (export_jobs.export_changed_days, export_sql.EXPORT_CHANGED_DAYS_SQL),
+    "late_arriving_calls": (feed_jobs.late_arriving_calls, report_sql.LATE_ARRIVING_CALLS_SQL),
 }
 
 
