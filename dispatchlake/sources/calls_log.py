@@ -59,16 +59,26 @@ class CallsLog:
     def _committed_steps(self) -> DataFrame:
         return self.committed().select("step").distinct()
 
-    def _committed_deltas(self) -> DataFrame | None:
+    def _committed_deltas(self, before_step: int | None = None) -> DataFrame | None:
         if not self._exists(self.deltas):
             return None
         deltas = self.spark.read.parquet(self.deltas)
-        # Only steps with a commit record count; a step cut short is ignored.
-        return deltas.join(F.broadcast(self._committed_steps()), "step", "left_semi")
-
-    def current_positions(self) -> DataFrame:
-        """Current calls with the arrival position of the line that supplied them."""
-        deltas = self._committed_deltas()
+        if before_step is not None:
+            deltas = deltas.filter(F.col("step") < before_step)
+        # Only steps with a commit record count; a step cut short is ignored. One row per
+        # step: Spark broadcasts it when small and shuffles otherwise.
+        return deltas.join(self._committed_steps(), "step", "left_semi")
+
+    def current_positions(self, before_step: int | None = None, incidents: DataFrame | None = None) -> DataFrame:
+        """Current calls with the arrival position of the line that supplied them.
+
+        ``before_step`` limits the state to committed steps before it (the state a step
+        started from, the same however often the step is re-run); ``incidents`` (a frame
+        with an incident_id column) limits it to those incidents before aggregating.
+        """
+        deltas = self._committed_deltas(before_step)
+        if deltas is not None and incidents is not None:
+            deltas = deltas.join(incidents.select("incident_id").distinct(), "incident_id", "left_semi")
         if deltas is None:
             schema = ", ".join([f"{c} string" for c in CALL_FIELDS] + [f"{c} {'bigint' if c == 'line_no' or c == 'seq' else 'string'}" for c in self.order])
             return self.spark.createDataFrame([], schema)
@@ -78,6 +88,13 @@ class CallsLog:
         agg = deltas.groupBy("incident_id").agg(w.alias("_w"))
         return agg.select(*[F.col("incident_id") if c == "incident_id" else F.col(f"_w.{c}").alias(c) for c in CALL_FIELDS], *[F.col(f"_w.{c}").alias(c) for c in self.order])
 
+    def deltas_until(self, step: int) -> DataFrame:
+        """Every committed delta row of steps up to and including ``step``."""
+        deltas = self._committed_deltas(step + 1)
+        if deltas is None:
+            return self.current_positions()
+        return deltas.select(*CALL_FIELDS, *self.order)
+
     def current(self) -> DataFrame:
         """The current calls table: one row per incident, the latest line winning."""
         return self.current_positions().select(*CALL_FIELDS)
@@ -85,4 +102,4 @@ class CallsLog:
     def rejected(self) -> DataFrame:
         if not self._exists(self.rejects):
             return self.spark.createDataFrame([], "feed_file string, line_no bigint, line string, reason string")
-        return self.spark.read.parquet(self.rejects).join(F.broadcast(self._committed_steps()), "step", "left_semi").drop("step")
+        return self.spark.read.parquet(self.rejects).join(self._committed_steps(), "step", "left_semi").drop("step")
