@@ -246,3 +246,28 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 14)
     # to the shared checkpoint folder keeps the feed from being parsed three times.
     series = dense_daily_series(events.filter(F.col("call_day").isNotNull())).checkpoint(eager=True)
     return forecast(series, horizon)
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "daily_call_counts",
+    "hourly_call_volume",
+    "call_type_counts_by_day",
+    "top_fire_addresses",
+    "label_merge_report",
+    "call_time_format_check",
+    "coordinate_quality",
+    "geo_grid_counts",
+    "repeat_call_addresses",
+    "store_feed_changes",
+    "frequency_drift_vs_prior",
+    "fire_calls_without_day",
+    "fire_calls_per_date",
+    "call_volume_anomalies",
+    "approx_top_call_types",
+    "approx_distinct_addresses_per_type",
+    "sample_fire_calls",
+    "linked_duplicate_calls",
+    "call_hotspot_clusters",
+    "daily_volume_forecast",
+)

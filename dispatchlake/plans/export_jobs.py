@@ -49,3 +49,15 @@ def export_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     new_docs = fire_daily_export_job(spark, data_dir)
     earlier = ex.latest_per_key(export_objects(spark, data_dir))
     return ex.changed_days(new_docs, earlier)
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "export_manifest",
+    "read_back_export",
+    "read_back_one_day",
+    "invalid_export_objects",
+    "latest_export_per_day",
+    "export_day_totals",
+    "export_changed_days",
+)

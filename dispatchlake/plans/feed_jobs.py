@@ -175,4 +175,22 @@ def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(classified_feed(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "scan_feed_lines",
+    "skip_header_lines",
+    "split_fields",
+    "strip_location_quotes",
+    "escape_apostrophe_fields",
+    "accepted_call_rows",
+    "rejected_feed_lines",
+    "latest_line_per_incident",
+    "ingest_audit",
+    "superseded_feed_rows",
+    "incident_version_history",
+    "exact_resend_lines",
+    "late_arriving_calls",
+    "most_updated_incidents",
+    "feed_file_summary",
+    "approx_distinct_incidents_per_day",
+)

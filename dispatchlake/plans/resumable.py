@@ -56,3 +56,9 @@ def restart_ingest_after_stop(spark: SparkSession, data_dir: str, stops: Sequenc
     for n in stops:
         ingest_files_resumable(spark, lines, root, max_steps=n)
     return ingest_files_resumable(spark, lines, root).current()
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "restart_ingest_after_stop",
+)

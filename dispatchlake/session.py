@@ -21,9 +21,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dispatchlake", extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings (for command-line use and tests)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "dispatchlake", extra: dict | None = None) -> SparkSession:
+    """A session with the recommended settings (for command-line use and tests).
+
+    With ``master`` None the master comes from the launcher (spark-submit or cluster
+    defaults).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
