@@ -45,6 +45,32 @@ def with_global_sequence(df: DataFrame, order: Sequence[str], name: str = "seq",
     return joined.select(seq.cast("bigint").alias(name), *[c for c in df.columns])
 
 
+def with_file_line_sequence(df: DataFrame, file_col: str = "feed_file", line_col: str = "line_no", name: str = "seq") -> DataFrame:
+    """Add a 1-based position over (file, line) order without moving the lines.
+
+    When every file numbers its lines 1..n without gaps or repeats (checked here with
+    one aggregate over the two key columns), a line's position is the number of lines in
+    all earlier files plus its line number. Only the per-file summary, one row per file,
+    is ordered and joined back. Otherwise the general range-partitioned numbering is used.
+    """
+    per_file = df.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(line_col).alias("_lo"),
+        F.max(line_col).alias("_hi"),
+        F.count_distinct(line_col).alias("_d"),
+    )
+    per_file = materialize(per_file)
+    # Dense files only, and no null keys (a null line number is not counted as distinct).
+    ok = F.col(file_col).isNotNull() & (F.col("_lo") == 1) & (F.col("_hi") == F.col("_n")) & (F.col("_d") == F.col("_n"))
+    dense = per_file.agg(F.coalesce(F.bool_and(ok), F.lit(True))).first()[0]
+    if not dense:
+        return with_global_sequence(df, [file_col, line_col], name)
+    earlier = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select(file_col, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    seq = (F.col("_off") + F.col(line_col)).cast("bigint")
+    return df.join(offsets, file_col).select(seq.alias(name), *df.columns)
+
+
 def with_running_max_before(
     df: DataFrame,
     value: str,

@@ -14,8 +14,8 @@ EXPORT_TABLE = "export_objects"
 PRIOR_FREQUENCY_TABLE = "prior_call_types"
 
 
-def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed_table(spark, table_path(data_dir, FEED_TABLE))
+def feed_lines(spark: SparkSession, data_dir: str, spread_lines: bool = True) -> DataFrame:
+    return read_feed_table(spark, table_path(data_dir, FEED_TABLE), spread_lines=spread_lines)
 
 
 def incident_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from dispatchlake.operators.ingest import (
     split_fields as split_fields_of,
     superseded_rows,
 )
-from dispatchlake.operators.ordering import with_global_sequence, with_running_max_before
+from dispatchlake.operators.ordering import with_file_line_sequence, with_running_max_before
 from dispatchlake.plans.common import accepted_feed, classified_feed, feed_lines
 from dispatchlake.schema import CALL_FIELDS, POSITION_COLUMNS
 
@@ -33,7 +33,8 @@ def _position():
 
 def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feed lines with their 1-based position in arrival order (file path, then line)."""
-    return with_global_sequence(feed_lines(spark, data_dir), list(POSITION_COLUMNS)).select("seq", "feed_file", "line_no", "line")
+    lines = feed_lines(spark, data_dir, spread_lines=False)
+    return with_file_line_sequence(lines).select("seq", "feed_file", "line_no", "line")
 
 
 def skip_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:

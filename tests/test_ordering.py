@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from dispatchlake.operators.linking import chain_groups
-from dispatchlake.operators.ordering import with_global_sequence, with_running_max_before
+from dispatchlake.operators.ordering import with_file_line_sequence, with_global_sequence, with_running_max_before
 
 
 def test_global_sequence_matches_sorted_positions(spark):
@@ -17,6 +17,15 @@ def test_global_sequence_matches_sorted_positions(spark):
     assert got == expected
 
 
+def test_file_line_sequence_dense_and_gapped(spark):
+    dense = [(f, n) for f, size in [("b", 5), ("a", 3), ("c", 4)] for n in range(1, size + 1)]
+    got = {(r.feed_file, r.line_no): r.seq for r in with_file_line_sequence(spark.createDataFrame(dense, "feed_file string, line_no bigint")).collect()}
+    assert got == {key: i + 1 for i, key in enumerate(sorted(dense))}
+    gapped = dense + [("a", 9)]
+    got = {(r.feed_file, r.line_no): r.seq for r in with_file_line_sequence(spark.createDataFrame(gapped, "feed_file string, line_no bigint")).collect()}
+    assert got == {key: i + 1 for i, key in enumerate(sorted(gapped))}
+
+
 def test_running_max_before_across_blocks(spark):
     rng = random.Random(5)
     rows = []
