@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # Accepted call time layouts: 12-hour with an AM/PM marker, or 24-hour.
 TWELVE_HOUR_SHAPE = r"\A\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)\z"
 TWENTY_FOUR_HOUR_SHAPE = r"\A\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z"
-TWELVE_HOUR_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-TWENTY_FOUR_HOUR_FORMAT = "MM/dd/yyyy HH:mm:ss"
 
 DAY_SHAPE = r"\A\d{2}/\d{2}/\d{4}\z"
 DAY_FORMAT = "MM/dd/yyyy"
@@ -26,17 +24,45 @@ def is_call_time_shape(date_time: Column | str) -> Column:
 
 
 def parse_call_time(date_time: Column | str) -> Column:
-    """Timestamp of a call time in one of the two feed layouts; null unless a real date and time."""
+    """Wall-clock timestamp (no time zone) of a call time in one of the two feed layouts;
+    null unless a real date and time.
+
+    The date part must be a real calendar date and the clock fields in range (01-12 with
+    AM/PM, or 00-23); the timestamp is assembled from the fields, so the session time
+    zone plays no part.
+    """
     c = _col(date_time)
+    twelve = c.rlike(TWELVE_HOUR_SHAPE)
+    shaped = twelve | c.rlike(TWENTY_FOUR_HOUR_SHAPE)
+    day = F.try_to_date(F.substring(c, 1, 10), DAY_FORMAT)
+    hour = F.substring(c, 12, 2).try_cast("int")
+    minute = F.substring(c, 15, 2).try_cast("int")
+    second = F.substring(c, 18, 2).try_cast("int")
+    pm = F.substring(c, 21, 2) == "PM"
+    hour24 = F.when(twelve, F.when(hour == 12, F.lit(0)).otherwise(hour) + F.when(pm, F.lit(12)).otherwise(F.lit(0))).otherwise(hour)
+    hour_ok = F.when(twelve, hour.between(1, 12)).otherwise(hour.between(0, 23))
+    valid = shaped & day.isNotNull() & hour_ok & minute.between(0, 59) & second.between(0, 59)
+    stamp = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour24, minute, second.cast("decimal(8,6)"))
+    return F.when(F.coalesce(valid, F.lit(False)), stamp)
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, from its date and
+    clock fields, so no time zone or daylight-saving rule enters."""
+    t = _col(ts).cast("timestamp_ntz")
+    days = F.unix_date(F.to_date(t)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)
     return (
-        F.when(c.rlike(TWELVE_HOUR_SHAPE), F.try_to_timestamp(c, F.lit(TWELVE_HOUR_FORMAT)))
-        .when(c.rlike(TWENTY_FOUR_HOUR_SHAPE), F.try_to_timestamp(c, F.lit(TWENTY_FOUR_HOUR_FORMAT)))
+        days * F.lit(86_400_000_000)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
     )
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """end - start in hours, as a double (exact to the microsecond)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3_600_000_000.0)
+    """end - start in hours of wall-clock time, as a double (exact to the microsecond)."""
+    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(3_600_000_000.0)
 
 
 def calendar_day(date_time: Column | str) -> Column:

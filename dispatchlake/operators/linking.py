@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispatchlake.functions.timefmt import wall_clock_micros
 from dispatchlake.session import materialize
 
 _MICROS_PER_SECOND = 1_000_000
@@ -29,7 +30,7 @@ def chain_groups(
 
     group_id is the smallest ident in the chain; group_size its number of rows.
     """
-    micros = F.unix_micros(F.col(time).cast("timestamp"))
+    micros = wall_clock_micros(time)
     rows = calls.select(
         F.col(key).alias("_k"),
         F.col(ident).alias("_id"),

@@ -155,3 +155,26 @@ def test_json_keeps_nulls_and_order(spark):
     assert df.select(call_json().alias("j")).first().j == (
         '{"address":"a","callType":null,"dateTime":"t","latitude":"1","longitude":"2","reportLocation":"(1, 2)","incidentId":"F1"}'
     )
+
+
+def test_call_time_ignores_session_time_zone(spark):
+    from dispatchlake.functions.timefmt import hours_between, parse_call_time
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("03/10/2024 01:30:00 AM", "03/10/2024 02:30:00")], "a string, b string")
+        row = df.select(
+            parse_call_time("b").alias("t"), hours_between(parse_call_time("a"), parse_call_time("b")).alias("h")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row.t.hour == 2 and row.t.minute == 30
+    assert row.h == 1.0
+
+
+@pytest.mark.parametrize("value", ["02/30/2024 01:00:00", "13/01/2024 01:00:00", "01/01/2024 00:10:00 AM", "01/01/2024 24:00:00", "1/1/2024 01:00:00"])
+def test_call_time_rejects_impossible_values(spark, value):
+    from dispatchlake.functions.timefmt import parse_call_time
+
+    assert _one(spark, parse_call_time("v"), value) is None
