@@ -34,7 +34,7 @@ def parse_call_time(date_time: Column | str) -> Column:
     c = _col(date_time)
     twelve = c.rlike(TWELVE_HOUR_SHAPE)
     shaped = twelve | c.rlike(TWENTY_FOUR_HOUR_SHAPE)
-    day = F.try_to_date(F.substring(c, 1, 10), DAY_FORMAT)
+    day = _strict_day(F.substring(c, 1, 10))
     hour = F.substring(c, 12, 2).try_cast("int")
     minute = F.substring(c, 15, 2).try_cast("int")
     second = F.substring(c, 18, 2).try_cast("int")
@@ -65,7 +65,16 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(3_600_000_000.0)
 
 
+def _strict_day(text: Column) -> Column:
+    """Date of an MM/dd/yyyy text, null unless it names a real date.
+
+    The parsed date must print back to the same text, which also holds under a lenient
+    (legacy) parser that would roll 02/30 over into March.
+    """
+    parsed = F.try_to_date(text, DAY_FORMAT)
+    return F.when(text.rlike(DAY_SHAPE) & (F.date_format(parsed, DAY_FORMAT) == text), parsed)
+
+
 def calendar_day(date_time: Column | str) -> Column:
     """Calendar date of the first ten characters read as MM/dd/yyyy; null unless a real date."""
-    prefix = F.substring(_col(date_time), 1, 10)
-    return F.when(prefix.rlike(DAY_SHAPE), F.try_to_date(prefix, DAY_FORMAT))
+    return _strict_day(F.substring(_col(date_time), 1, 10))
