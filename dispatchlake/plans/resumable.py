@@ -22,6 +22,7 @@ def ingest_files_resumable(
     root: str,
     files_per_step: int = 1,
     max_steps: int | None = None,
+    compact_every: int = 20,
 ) -> CallsLog:
     """Apply the feed file by file into the calls log under ``root``; resume where it stopped.
 
@@ -44,6 +45,8 @@ def ingest_files_resumable(
         latest = outcomes.filter(F.col("kind") == "accepted").select(*CALL_FIELDS, *POSITION_COLUMNS)
         log.write_step(next_step, latest, outcome_rejects(outcomes))
         log.commit(next_step, group)
+        if compact_every and (next_step + 1) % compact_every == 0:
+            log.compact(next_step)
         next_step += 1
     return log
 

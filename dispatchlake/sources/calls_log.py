@@ -29,6 +29,7 @@ class CallsLog:
         self.deltas = os.path.join(root, "deltas")
         self.rejects = os.path.join(root, "rejects")
         self.commits = os.path.join(root, "commits")
+        self.bases = os.path.join(root, "bases")
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -59,15 +60,57 @@ class CallsLog:
     def _committed_steps(self) -> DataFrame:
         return self.committed().select("step").distinct()
 
+    def _latest_base(self, before_step: int | None) -> int | None:
+        """Step of the newest complete snapshot taken before ``before_step``."""
+        if not self._exists(self.bases):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.bases)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        steps = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("step="):
+                step = int(name[5:])
+                done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                if done and (before_step is None or step < before_step):
+                    steps.append(step)
+        return max(steps) if steps else None
+
     def _committed_deltas(self, before_step: int | None = None) -> DataFrame | None:
-        if not self._exists(self.deltas):
+        """The snapshot (if any) plus the committed deltas after it and before ``before_step``."""
+        base_step = self._latest_base(before_step)
+        parts = []
+        if base_step is not None:
+            base = self.spark.read.parquet(os.path.join(self.bases, f"step={base_step}"))
+            parts.append(base.withColumn("step", F.lit(base_step).cast("bigint")))
+        if self._exists(self.deltas):
+            deltas = self.spark.read.parquet(self.deltas)
+            if before_step is not None:
+                deltas = deltas.filter(F.col("step") < before_step)
+            if base_step is not None:
+                # Step folders up to the snapshot are pruned, not read.
+                deltas = deltas.filter(F.col("step") > base_step)
+            # Only steps with a commit record count; a step cut short is ignored. One row
+            # per step: Spark broadcasts it when small and shuffles otherwise.
+            parts.append(deltas.join(self._committed_steps(), "step", "left_semi"))
+        if not parts:
             return None
-        deltas = self.spark.read.parquet(self.deltas)
-        if before_step is not None:
-            deltas = deltas.filter(F.col("step") < before_step)
-        # Only steps with a commit record count; a step cut short is ignored. One row per
-        # step: Spark broadcasts it when small and shuffles otherwise.
-        return deltas.join(self._committed_steps(), "step", "left_semi")
+        cols = [*CALL_FIELDS, *self.order, "step"]
+        out = parts[0].select(*cols)
+        for p in parts[1:]:
+            out = out.unionByName(p.select(*cols))
+        return out
+
+    def compact(self, step: int) -> None:
+        """Write the state after ``step`` as a snapshot; later reads start from it.
+
+        The snapshot holds one row per incident (superseded versions dropped). It counts
+        only once Spark has marked its folder complete, so a compaction cut short is
+        ignored and can simply run again.
+        """
+        state = self.current_positions(before_step=step + 1)
+        state.write.mode("overwrite").parquet(os.path.join(self.bases, f"step={step}"))
 
     def current_positions(self, before_step: int | None = None, incidents: DataFrame | None = None) -> DataFrame:
         """Current calls with the arrival position of the line that supplied them.

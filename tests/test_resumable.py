@@ -24,12 +24,15 @@ def test_resume_after_stops_and_cut_short_step(spark, tmp_path):
         spark_rows(calls_of(latest_per_incident(accepted_rows(classify_lines(feed_frame(spark, ALL_FILES[:1])))))),
     )
 
-    log = ingest_files_resumable(spark, lines, root)
+    log = ingest_files_resumable(spark, lines, root, compact_every=2)
     expected = calls_of(latest_per_incident(accepted_rows(classify_lines(lines))))
     assert_same_rows(spark_rows(log.current()), spark_rows(expected))
     assert sorted(r.item for r in log.committed().collect()) == sorted(f for f, _ in ALL_FILES)
     assert log.rejected().count() == 2
 
+    # A snapshot after step 1 plus the delta of step 2 give the same table.
+    assert log._latest_base(None) == 1
+
     # Running again applies nothing twice.
     again = ingest_files_resumable(spark, lines, root)
     assert again.committed().count() == 3
