@@ -45,3 +45,24 @@ def test_latest_line_does_not_depend_on_partitioning(spark, sf_small):
     a = latest_per_incident(accepted_rows(classify_lines(lines.repartition(3))))
     b = latest_per_incident(accepted_rows(classify_lines(lines.repartition(11, "line").sortWithinPartitions(F.desc("line_no")))))
     assert_same_rows(spark_rows(a), spark_rows(b))
+
+
+def test_empty_feed_and_empty_export(spark, tmp_path):
+    from dispatchlake.sources.feed import empty_feed
+
+    loc = Locations.under(str(tmp_path / "empty"))
+    counts = ingest(spark, empty_feed(spark), loc)
+    assert counts == {
+        "lines_read": 0,
+        "header_lines": 0,
+        "too_many_fields": 0,
+        "empty_key": 0,
+        "accepted": 0,
+        "superseded": 0,
+        "calls": 0,
+    }
+    out = export(spark, loc)
+    assert out["documents"].count() == 0
+    assert out["listing"].count() == 0
+    assert out["calls"].count() == 0
+    assert read_daily_documents(spark, str(tmp_path / "never-written")).count() == 0
