@@ -6,7 +6,6 @@ The feed rows below are made up for the test (addresses and ids are not real cal
 import gzip
 
 import pytest
-from pyspark.sql import functions as F
 
 from dispatchlake.functions.fields import call_json, cleanse_label, day_key, is_fire, split_line
 from dispatchlake.plans.flows import Locations, frequency, ingest, run_flows, stored_calls, export
