@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from dispatchlake.schema import JSON_FIELDS
 
 _ELEMENTS = "array<string>"
-_CALLS = "array<struct<" + ",".join(f"{f}:string" for f in JSON_FIELDS) + ">>"
+# A document as an array of call objects with the seven string fields.
+CALLS_ARRAY_SCHEMA = "array<struct<" + ",".join(f"{f}:string" for f in JSON_FIELDS) + ">>"
+_CALLS = CALLS_ARRAY_SCHEMA
 
 
 def json_elements(body: Column) -> Column:
