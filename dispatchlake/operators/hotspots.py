@@ -32,8 +32,11 @@ def hotspot_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     scale = math.cos(math.radians(mean_lat))
     projected = points.withColumn("_x", F.col("lon") * F.lit(scale))
     features = VectorAssembler(inputCols=["lat", "_x"], outputCol="features").transform(projected)
-    # k-means makes several passes; keep the two-number points instead of re-parsing the feed.
-    features = features.select("lat", "lon", "fire", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    # k-means makes several passes; keep the two-number points instead of re-parsing the
+    # feed, in at most one partition per core so each pass runs one task per core.
+    features = features.select("lat", "lon", "fire", "features")
+    cores = spark.sparkContext.defaultParallelism
+    features = features.coalesce(min(cores, features.rdd.getNumPartitions())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(features)
         stats = (
