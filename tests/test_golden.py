@@ -177,3 +177,21 @@ def test_call_time_rejects_impossible_values(spark, value):
     from dispatchlake.functions.timefmt import parse_call_time
 
     assert _one(spark, parse_call_time("v"), value) is None
+
+
+def test_gzip_files_sharing_a_partition_keep_their_own_numbering(spark, tmp_path):
+    # Three small made-up feed files; Spark packs small files into shared input partitions.
+    folder = tmp_path / "many"
+    folder.mkdir()
+    expected = {}
+    for i, size in enumerate([3, 1, 5]):
+        lines = [f"{i} Elm St,Aid Response,01/0{i + 1}/2024 10:00:00,,,,G{i}{n}" for n in range(size)]
+        with gzip.open(folder / f"calls_{i}.csv.gz", "wt", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        expected[f"calls_{i}.csv.gz"] = lines
+    rows = read_feed_text(spark, str(folder / "*.csv.gz")).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r.feed_file.rsplit("/", 1)[-1], {})[r.line_no] = r.line
+    assert {k: [v[n] for n in sorted(v)] for k, v in got.items()} == expected
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in got.values())
