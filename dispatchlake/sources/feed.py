@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchlake.schema import FEED_LINE_SCHEMA
@@ -35,29 +35,28 @@ def read_feed_table(spark: SparkSession, path: str, fmt: str = "parquet", option
 def read_feed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw feed files (plain or gzip text, any path or glob) as (feed_file, line_no, line).
 
-    Lines are read as UTF-8 without their line break. A gzip file is never split, so all
-    of its lines sit in one input partition, consecutively and in file order; the line
-    number is the row's offset from the file's first row in that partition. Scale comes
-    from many files: each file is one task.
+    Lines are read as UTF-8 without their line break. Every input split (a whole gzip
+    file, or a byte range of a plain file) is read by one task in file order, so a row's
+    index inside its split plus the number of lines in the file's earlier splits gives
+    its line number. The split summary has one row per split, whatever the line count.
     """
     raw = (
         spark.read.format("text")
         .load(paths)
         .select(
             F.col("_metadata.file_path").alias("feed_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
             F.col("value").alias("line"),
             F.monotonically_increasing_id().alias("_row_id"),
         )
     )
-    first = raw.groupBy("feed_file").agg(F.min("_row_id").alias("_first_id"))
-    # One row per file: small next to the lines, and joined on the file path.
-    return (
-        raw.join(first, "feed_file")
-        .select(
-            "feed_file",
-            (F.col("_row_id") - F.col("_first_id") + 1).alias("line_no"),
-            "line",
-        )
+    splits = raw.groupBy("feed_file", "_split").agg(F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("feed_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("feed_file", "_split", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return raw.join(splits, ["feed_file", "_split"]).select(
+        "feed_file",
+        (F.col("_before") + F.col("_row_id") - F.col("_first_id") + 1).alias("line_no"),
+        "line",
     )
 
 

@@ -195,3 +195,20 @@ def test_gzip_files_sharing_a_partition_keep_their_own_numbering(spark, tmp_path
         got.setdefault(r.feed_file.rsplit("/", 1)[-1], {})[r.line_no] = r.line
     assert {k: [v[n] for n in sorted(v)] for k, v in got.items()} == expected
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in got.values())
+
+
+def test_plain_text_file_split_across_tasks_keeps_line_order(spark, tmp_path):
+    # A made-up plain-text feed large enough to be cut into several input splits.
+    lines = [f"{n} Elm St,Aid Response,01/01/2024 10:00:00,,,,H{n:05d}" for n in range(4000)]
+    path = tmp_path / "calls_plain.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        splits = spark.read.text(str(path)).rdd.getNumPartitions()
+        rows = read_feed_text(spark, str(path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert splits > 1
+    got = sorted((r.line_no, r.line) for r in rows)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
