@@ -36,7 +36,7 @@ def chain_groups(
         F.col(ident).alias("_id"),
         micros.alias("_t"),
     ).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * _MICROS_PER_SECOND)).cast("bigint"))
-    # Four branches below read these three narrow columns.
+    # The in-block window and the block summary both read these narrow columns.
     rows = materialize(rows)
     gap = gap_seconds * _MICROS_PER_SECOND
 
@@ -50,19 +50,21 @@ def chain_groups(
 
     rows = rows.join(summary.select("_k", "_b", "_prev_block_max"), ["_k", "_b"])
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_block_max"))
-    rows = rows.withColumn("_start", prev.isNull() | ((F.col("_t") - prev) > F.lit(gap)))
+    # The chain starts feed a window, a block summary and a join: written once.
+    starts = materialize(rows.select("_k", "_id", "_t", "_b", (prev.isNull() | ((F.col("_t") - prev) > F.lit(gap))).alias("_start")))
 
     # Each chain is named by its first row (time, id); the latest start at or before a
     # row names its chain, carried across blocks through the block summary.
     start_key = F.when(F.col("_start"), F.struct("_t", "_id"))
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_local_start", F.max(start_key).over(running))
-    last_start = rows.groupBy("_k", "_b").agg(F.max(start_key).alias("_block_last_start"))
+    rows = starts.withColumn("_local_start", F.max(start_key).over(running))
+    last_start = starts.groupBy("_k", "_b").agg(F.max(start_key).alias("_block_last_start"))
     carry = last_start.withColumn(
         "_carry", F.max("_block_last_start").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
     )
     rows = rows.join(carry.select("_k", "_b", "_carry"), ["_k", "_b"])
-    rows = rows.withColumn("_chain", F.coalesce("_local_start", "_carry"))
+    # Each row's chain name feeds the chain summary and the join back: written once.
+    rows = materialize(rows.select("_k", "_id", F.coalesce("_local_start", "_carry").alias("_chain")))
 
     stats = rows.groupBy("_k", "_chain").agg(F.min("_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     out = rows.join(stats, ["_k", "_chain"])
