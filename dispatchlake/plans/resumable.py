@@ -3,6 +3,7 @@ each step committed before the next begins."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,24 @@ from pyspark.sql import functions as F
 from dispatchlake.operators.ingest import classify_lines
 from dispatchlake.operators.outcomes import ingest_outcomes, outcome_rejects
 from dispatchlake.plans.common import feed_lines
-from dispatchlake.schema import CALL_FIELDS, POSITION_COLUMNS
+from dispatchlake.schema import CALL_FIELDS, FEED_LINE_SCHEMA, POSITION_COLUMNS
 from dispatchlake.session import scratch_path
 from dispatchlake.sources.calls_log import CallsLog
 
 
+def _staged_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """The feed lines written once under ``root`` partitioned by file, so a step reads only
+    its own files' folders. A staging cut short has no completion marker and is redone."""
+    staged = os.path.join(root, "staged")
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(staged, "_SUCCESS"))
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        # No shuffle: each task writes its own lines into per-file folders.
+        lines.select("feed_file", "line_no", "line").write.mode("overwrite").partitionBy("feed_file").parquet(staged)
+    return spark.read.schema(FEED_LINE_SCHEMA).parquet(staged)
+
+
 def ingest_files_resumable(
     spark: SparkSession,
     lines: DataFrame,
@@ -23,14 +37,19 @@ def ingest_files_resumable(
     files_per_step: int = 1,
     max_steps: int | None = None,
     compact_every: int = 20,
+    stage: bool = True,
 ) -> CallsLog:
     """Apply the feed file by file into the calls log under ``root``; resume where it stopped.
 
-    The list of file names (one row per file) is read on the driver to plan the steps;
-    each step is a distributed job over that step's lines. ``max_steps`` stops early
-    (as a stop would); calling again continues with the first uncommitted file.
+    With ``stage`` the lines are first written once partitioned by file, so each step
+    reads only its files (partition pruning) instead of filtering the whole feed. The
+    list of file names (one row per file) is read on the driver to plan the steps; each
+    step is a distributed job over that step's lines. ``max_steps`` stops early (as a
+    stop would); calling again continues with the first uncommitted file.
     """
     log = CallsLog(spark, root, POSITION_COLUMNS)
+    if stage:
+        lines = _staged_lines(spark, lines, root)
     done = {r.item for r in log.committed().select("item").collect()}
     last_step = log.committed().agg(F.max("step")).first()[0]
     next_step = 0 if last_step is None else int(last_step) + 1
@@ -55,7 +74,7 @@ def restart_ingest_after_stop(spark: SparkSession, data_dir: str, stops: Sequenc
     """Ingest the feed with stops after the given numbers of steps, restarting each time;
     returns the final calls table."""
     root = scratch_path(spark, "resumable")
-    lines = feed_lines(spark, data_dir)
+    lines = feed_lines(spark, data_dir, spread_lines=False)
     for n in stops:
         ingest_files_resumable(spark, lines, root, max_steps=n)
     return ingest_files_resumable(spark, lines, root).current()
