@@ -16,9 +16,20 @@ CALLS_ARRAY_SCHEMA = "array<struct<" + ",".join(f"{f}:string" for f in JSON_FIEL
 _CALLS = CALLS_ARRAY_SCHEMA
 
 
+# Strict JSON: no single quotes, no NaN or Infinity (comments are off by default).
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_elements(body: Column) -> Column:
-    """Raw JSON text of each array element; null unless the body is one well-formed array."""
-    return F.from_json(body, _ELEMENTS, {"mode": "PERMISSIVE"})
+    """Raw JSON text of each array element; null unless the body is exactly one JSON array.
+
+    The parser stops after the first complete value, so the body is also embedded as an
+    object field and as an array item: text after the array cannot be valid in both
+    positions (the first needs a field name after a comma, the second a value).
+    """
+    as_field = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "struct<v: array<string>>", _STRICT).getField("v")
+    as_item = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", _STRICT)
+    return F.when(as_item.isNotNull() & (F.size(as_item) == 1), as_field)
 
 
 def is_valid_document(body: Column) -> Column:
@@ -47,14 +58,14 @@ def invalid_objects(objects: DataFrame) -> DataFrame:
 def read_back_calls(objects: DataFrame) -> DataFrame:
     """One row per call object of every valid body, with its 0-based array position."""
     valid = with_validity(objects).filter(F.col("valid"))
-    parsed = valid.select("bucket", "object_key", F.from_json("body", _CALLS).alias("calls"))
+    parsed = valid.select("bucket", "object_key", F.from_json("body", _CALLS, _STRICT).alias("calls"))
     exploded = parsed.select("bucket", "object_key", F.posexplode("calls").alias("position", "c"))
     return exploded.select("bucket", "object_key", F.col("position").cast("int"), *[F.col(f"c.{f}").alias(f) for f in JSON_FIELDS])
 
 
 def day_totals(objects: DataFrame) -> DataFrame:
     v = with_validity(objects)
-    calls = F.from_json("body", _CALLS)
+    calls = F.from_json("body", _CALLS, _STRICT)
     ids = F.filter(calls.getField("incidentId"), lambda x: x.isNotNull())
     return v.select(
         "bucket",
