@@ -2,7 +2,7 @@
 
 Connected components of "same address, times within the gap" are runs of calls in time
 order whose consecutive gaps are within the limit. A plain window per address would send
-a very busy address to one task, so the rows are cut into (address, time bucket) blocks:
+a very busy address to one task, so the rows are cut into (address, hour) blocks:
 the links across block edges come from a one-row-per-block summary whose size is bounded
 by the calendar span, not by the number of calls.
 """
@@ -24,7 +24,7 @@ def chain_groups(
     time: str = "call_time",
     ident: str = "incident_id",
     gap_seconds: int = 600,
-    bucket_seconds: int = 86_400,
+    bucket_seconds: int = 3_600,
 ) -> DataFrame:
     """Label each row with its chain: (key, ident, group_id, group_size).
 
