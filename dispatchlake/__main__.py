@@ -3,6 +3,7 @@
     python -m dispatchlake list
     python -m dispatchlake run call_type_frequency_job /data/dispatch --show 20
     python -m dispatchlake run daily_call_counts /data/dispatch --out /data/out/daily --format parquet
+    python -m dispatchlake flows "/landing/feeds/*/*/*/*.csv.gz" /data/dispatch-run
 """
 
 from __future__ import annotations
@@ -26,8 +27,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--out", default=None, help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet")
+    flows_cmd = sub.add_parser("flows", help="ingest raw feed files, rank call types and export daily fire documents")
+    flows_cmd.add_argument("feed", help="feed file path or glob (plain or gzip text)")
+    flows_cmd.add_argument("out", help="folder for calls, rejects, call_types and export")
+    flows_cmd.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
+    flows_cmd.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
 
+    if args.command == "flows":
+        from dispatchlake.plans.flows import Locations, run_flows
+        from dispatchlake.sources.feed import read_feed_text
+
+        spark = build_session(args.master, args.shuffle_partitions)
+        totals = run_flows(spark, read_feed_text(spark, args.feed), Locations.under(args.out))
+        for key, value in totals.items():
+            print(f"{key:15s} {value}")
+        return 0
+
     catalog = jobs()
     if args.command == "list":
         for name, fn in sorted(catalog.items()):
