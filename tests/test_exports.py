@@ -54,3 +54,14 @@ def test_read_back_and_totals(spark):
     assert calls[2].address == 'x"y'
     totals = {r.object_key: (r.valid, r.calls, r.distinct_incidents) for r in day_totals(df).collect()}
     assert totals == {"01/02/2024": (True, 3, 1), "01/03/2024": (False, None, None), "2024-01-02": (True, 0, 0)}
+
+
+def test_day_keys_round_trip_through_folder_names(spark, tmp_path):
+    from dispatchlake.sources.documents import read_exported_files, write_daily_documents
+
+    # Made-up day keys with characters that folder names must escape.
+    keys = ["01/02/2024", "2024-01-05", "1/5/24 3:0", "a b%c+d", "x#y?z=w", "Zürich 日", "[q]*'\"\\"]
+    df = spark.createDataFrame([(k, f"[{i}]") for i, k in enumerate(keys)], "call_date string, body string")
+    write_daily_documents(df, str(tmp_path / "export"))
+    back = {r.call_date: (r.body, r.size_bytes) for r in read_exported_files(spark, str(tmp_path / "export")).collect()}
+    assert back == {k: (f"[{i}]", len(f"[{i}]") + 1) for i, k in enumerate(keys)}
