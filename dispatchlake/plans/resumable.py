@@ -56,6 +56,7 @@ def ingest_files_resumable(
     files = [r.feed_file for r in lines.select("feed_file").distinct().orderBy("feed_file").collect()]
     pending = [f for f in files if f not in done]
     steps = [pending[i : i + files_per_step] for i in range(0, len(pending), files_per_step)]
+    applied = 0
     for i, group in enumerate(steps):
         if max_steps is not None and i >= max_steps:
             break
@@ -67,6 +68,10 @@ def ingest_files_resumable(
         if compact_every and (next_step + 1) % compact_every == 0:
             log.compact(next_step)
         next_step += 1
+        applied += 1
+    if applied and applied == len(steps) and log._latest_base(None) != next_step - 1:
+        # The whole feed is in: leave one snapshot for readers of the finished table.
+        log.compact(next_step - 1)
     return log
 
 

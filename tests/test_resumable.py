@@ -30,8 +30,10 @@ def test_resume_after_stops_and_cut_short_step(spark, tmp_path):
     assert sorted(r.item for r in log.committed().collect()) == sorted(f for f, _ in ALL_FILES)
     assert log.rejected().count() == 2
 
-    # A snapshot after step 1 plus the delta of step 2 give the same table.
-    assert log._latest_base(None) == 1
+    # Snapshots were taken after step 1 (every two steps) and at the end of the feed;
+    # the state before step 2 is the first snapshot plus nothing, after it the last.
+    assert log._latest_base(None) == 2
+    assert log._latest_base(2) == 1
 
     # Running again applies nothing twice.
     again = ingest_files_resumable(spark, lines, root)
