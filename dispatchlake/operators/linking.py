@@ -36,35 +36,37 @@ def chain_groups(
         F.col(ident).alias("_id"),
         micros.alias("_t"),
     ).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * _MICROS_PER_SECOND)).cast("bigint"))
-    # The in-block window and the block summary both read these narrow columns.
-    rows = materialize(rows)
-    gap = gap_seconds * _MICROS_PER_SECOND
+    gap = F.lit(gap_seconds * _MICROS_PER_SECOND)
+    name = F.struct("_t", "_id")  # a chain is named by its first row
 
+    # One pass over each block: a row after the block's first starts a chain when the gap
+    # to the row before it exceeds the limit; the running maximum of those names is the
+    # chain a row is in, unless no chain started inside the block before it.
     in_block = Window.partitionBy("_k", "_b").orderBy("_t", "_id")
-    rows = rows.withColumn("_prev_in", F.lag("_t").over(in_block))
+    prev = F.lag("_t").over(in_block)
+    rows = rows.withColumn("_inner_start", F.when(prev.isNotNull() & ((F.col("_t") - prev) > gap), name))
+    rows = rows.withColumn("_local", F.max("_inner_start").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # The block summary and the join back both read these rows: written once.
+    rows = materialize(rows.select("_k", "_id", "_t", "_b", "_inner_start", "_local"))
 
-    # Previous call before each block: the latest time of the nearest earlier block.
-    summary = rows.groupBy("_k", "_b").agg(F.max("_t").alias("_bmax"))
+    # Whether a block's first row starts a chain depends on the previous block's last
+    # time; the chain in effect at a block's entry is carried over the block summary,
+    # one row per (key, block).
+    blocks = rows.groupBy("_k", "_b").agg(
+        F.min(name).alias("_first"), F.max("_t").alias("_last_t"), F.max("_inner_start").alias("_last_inner")
+    )
     by_block = Window.partitionBy("_k").orderBy("_b")
-    summary = summary.withColumn("_prev_block_max", F.lag("_bmax").over(by_block))
-
-    rows = rows.join(summary.select("_k", "_b", "_prev_block_max"), ["_k", "_b"])
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_block_max"))
-    # The chain starts feed a window, a block summary and a join: written once.
-    starts = materialize(rows.select("_k", "_id", "_t", "_b", (prev.isNull() | ((F.col("_t") - prev) > F.lit(gap))).alias("_start")))
-
-    # Each chain is named by its first row (time, id); the latest start at or before a
-    # row names its chain, carried across blocks through the block summary.
-    start_key = F.when(F.col("_start"), F.struct("_t", "_id"))
-    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = starts.withColumn("_local_start", F.max(start_key).over(running))
-    last_start = starts.groupBy("_k", "_b").agg(F.max(start_key).alias("_block_last_start"))
-    carry = last_start.withColumn(
-        "_carry", F.max("_block_last_start").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    prev_last = F.lag("_last_t").over(by_block)
+    blocks = blocks.withColumn("_first_starts", prev_last.isNull() | ((F.col("_first._t") - prev_last) > gap))
+    blocks = blocks.withColumn(
+        "_block_last", F.coalesce("_last_inner", F.when(F.col("_first_starts"), F.col("_first")))
     )
-    rows = rows.join(carry.select("_k", "_b", "_carry"), ["_k", "_b"])
-    # Each row's chain name feeds the chain summary and the join back: written once.
-    rows = materialize(rows.select("_k", "_id", F.coalesce("_local_start", "_carry").alias("_chain")))
+    carried = F.max("_block_last").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("_k", "_b", F.when(F.col("_first_starts"), F.col("_first")).otherwise(carried).alias("_entry"))
+
+    labelled = rows.join(blocks, ["_k", "_b"]).select("_k", "_id", F.coalesce("_local", "_entry").alias("_chain"))
+    # The chain summary and the join back both read the labels: written once.
+    rows = materialize(labelled)
 
     stats = rows.groupBy("_k", "_chain").agg(F.min("_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     out = rows.join(stats, ["_k", "_chain"])
