@@ -1,4 +1,8 @@
-"""Keyed tables (calls, frequencies, rejects): read, write and refresh by format and path."""
+"""Keyed tables (calls, frequencies, rejects): read, write and refresh by format and path.
+
+Any Spark data source works: file formats take a path; table connectors (a database
+connector, JDBC) take ``path=None`` and name their table in ``options``.
+"""
 
 from __future__ import annotations
 
@@ -13,20 +17,22 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None, schema=None) -> DataFrame:
+def read_table(spark: SparkSession, path: str | None, fmt: str = "parquet", options: dict | None = None, schema=None) -> DataFrame:
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(path) if path else reader.load()
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Replace the whole table at ``path`` with ``df`` (earlier rows never survive)."""
-    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+def overwrite_table(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Replace the whole table with ``df`` (earlier rows never survive)."""
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    writer.save(path) if path else writer.save()
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    df.write.mode("append").format(fmt).options(**(options or {})).save(path)
+def append_table(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    writer.save(path) if path else writer.save()
 
 
 def stored_frame(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
