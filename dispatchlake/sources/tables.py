@@ -26,13 +26,18 @@ def read_table(spark: SparkSession, path: str | None, fmt: str = "parquet", opti
 
 def overwrite_table(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
     """Replace the whole table with ``df`` (earlier rows never survive)."""
-    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
-    writer.save(path) if path else writer.save()
+    _save(df.write.mode("overwrite").format(fmt).options(**(options or {})), path)
 
 
 def append_table(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
-    writer = df.write.mode("append").format(fmt).options(**(options or {}))
-    writer.save(path) if path else writer.save()
+    _save(df.write.mode("append").format(fmt).options(**(options or {})), path)
+
+
+def _save(writer, path: str | None) -> None:
+    if path:
+        writer.save(path)
+    else:
+        writer.save()
 
 
 def stored_frame(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
