@@ -8,7 +8,7 @@ import gzip
 import pytest
 
 from dispatchlake.functions.fields import call_json, cleanse_label, day_key, is_fire, split_line
-from dispatchlake.plans.flows import Locations, frequency, ingest, run_flows, stored_calls, export
+from dispatchlake.plans.flows import Locations, export, frequency, ingest, read_rejects, run_flows, stored_calls
 from dispatchlake.sources.feed import read_feed_text
 
 GOLDEN_LINES = [
@@ -97,7 +97,7 @@ def test_golden_audit_and_rejects(spark, golden_feed, tmp_path):
         "superseded": 1,
         "calls": 9,
     }
-    rejects = spark.read.parquet(loc.rejects).orderBy("line_no").collect()
+    rejects = read_rejects(spark, loc).orderBy("line_no").collect()
     assert [(r.line_no, r.reason) for r in rejects] == [(10, "too_many_fields"), (11, "empty_key"), (13, "empty_key")]
     calls = {r.incident_id: r for r in stored_calls(spark, loc).collect()}
     assert calls["F02"].call_type == "Aid Response"
