@@ -66,3 +66,15 @@ def test_empty_feed_and_empty_export(spark, tmp_path):
     assert out["listing"].count() == 0
     assert out["calls"].count() == 0
     assert read_daily_documents(spark, str(tmp_path / "never-written")).count() == 0
+
+
+def test_two_table_layout_matches_partitioned_outcomes(spark, sf_tiny, tmp_path):
+    from dispatchlake.plans.flows import read_rejects
+
+    lines = feed_lines(spark, sf_tiny)
+    parquet = Locations.under(str(tmp_path / "p"))
+    separate = Locations.under(str(tmp_path / "j"), fmt="json")
+    assert parquet.outcomes is not None and separate.outcomes is None
+    assert ingest(spark, lines, parquet) == ingest(spark, lines, separate)
+    assert_same_rows(spark_rows(stored_calls(spark, parquet)), spark_rows(stored_calls(spark, separate)))
+    assert_same_rows(spark_rows(read_rejects(spark, parquet)), spark_rows(read_rejects(spark, separate)))
