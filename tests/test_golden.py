@@ -212,3 +212,28 @@ def test_plain_text_file_split_across_tasks_keeps_line_order(spark, tmp_path):
     assert splits > 1
     got = sorted((r.line_no, r.line) for r in rows)
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def _split_by_rule(line: str) -> list[str]:
+    """The splitting rule stated directly: drop trailing commas, then cut at every comma
+    followed by an even number of double quotes up to the end of the line."""
+    text = line.rstrip(",")
+    fields, start = [], 0
+    for i, ch in enumerate(text):
+        if ch == "," and text[i + 1 :].count('"') % 2 == 0:
+            fields.append(text[start:i])
+            start = i + 1
+    fields.append(text[start:])
+    return fields
+
+
+def test_split_matches_the_rule_on_random_lines(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up lines over a small alphabet rich in commas, quotes and apostrophes.
+    alphabet = ["a", "b", ",", ",", '"', " ", "'", "\r", "é"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 24))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, v string")
+    got = {r.i: r.p for r in df.select("i", split_line("v").alias("p")).collect()}
+    assert all(got[i] == _split_by_rule(s) for i, s in enumerate(lines))
