@@ -237,3 +237,23 @@ def test_split_matches_the_rule_on_random_lines(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, v string")
     got = {r.i: r.p for r in df.select("i", split_line("v").alias("p")).collect()}
     assert all(got[i] == _split_by_rule(s) for i, s in enumerate(lines))
+
+
+def test_fire_test_matches_the_rule_on_random_values(spark):
+    import random
+    import re
+
+    breaks = "\n\r\u0085\u2028\u2029"
+
+    def by_rule(value: str) -> bool:
+        # The word "fire" in any case, not touching a letter, digit or underscore of any
+        # script, in a value holding no line break.
+        return not any(b in value for b in breaks) and re.search(r"(?<![^\W_])(?<!_)fire(?![^\W_])(?!_)", value, re.I) is not None
+
+    rng = random.Random(11)
+    # Made-up call types built from fragments around the word.
+    parts = ["fire", "Fire", "FIRE", "work", "wild", "_", "-", " ", "2", "é", ",", '"', "\n", "\r", "Brush"]
+    values = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 5))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.f for r in df.select("i", is_fire("v").alias("f")).collect()}
+    assert all(got[i] == by_rule(v) for i, v in enumerate(values))
