@@ -185,7 +185,7 @@ def mix_counts(
     at = F.col("block") * length
     pieces = pieces.withColumns({"first": F.greatest("start", at) - at, "last": F.least(end, at + length) - at})
     uses = mix_slots(plan).select("source_no", "block", "wanted")
-    words = F.coalesce(F.greatest(F.lit(0), F.least("last", "wanted") - F.col("first")), F.lit(0))
+    words = F.greatest(F.lit(0), F.least(F.col("last"), F.coalesce("wanted", F.lit(0))) - F.col("first"))
     taken = (
         pieces.join(uses, ["source_no", "block"], "left")
         .groupBy("source_no", "start")
