@@ -33,52 +33,52 @@ FEATURES = {
     "symbol_share": "n_symbols / greatest(1, word_chars)",
     "repeat_share": "n_repeat_words / greatest(1, n_words)",
     "dup_lines": "double(n_dup_lines)",
-    "distinct_share": "n_distinct / greatest(1, n_words)",
     "upper_share": "n_upper / greatest(1, word_chars)",
-    "mark_share": "n_marks / greatest(1, n_words)",
     "word_length": "word_chars / greatest(1, n_words)",
 }
 
 
 def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` and the text's counts: n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_distinct, n_upper and n_marks. All are zero for a null text."""
+    n_repeat_words and n_upper. All are zero for a null text."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
     counted = docs.select(
         *keep,
-        F.array_remove(F.split(text, GAP), "").alias("words"),
-        lines.alias("lines"),
-        F.char_length(F.translate(text, " \t\n\x0b\f\r", "")).cast("bigint").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
-        F.regexp_count(text, F.lit(r"\p{Lu}")).cast("bigint").alias("n_upper"),
-        F.regexp_count(text, F.lit("[!?]")).cast("bigint").alias("n_marks"),
+        F.transform(F.array_remove(F.split(text, GAP), ""), lambda w: F.xxhash64(w)).alias("words"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        (F.char_length(text) - count(r"[\x20\x09-\x0D]")).cast("bigint").alias("word_chars"),
+        count(SYMBOLS).cast("bigint").alias("n_symbols"),
+        count(r"\p{Lu}").cast("bigint").alias("n_upper"),
     )
+    ahead = lambda i: [F.get("words", i + k) for k in range(1, WINDOW_WORDS)]
+    hashed = F.transform("words", lambda w, i: F.xxhash64(w, *ahead(i)))
+    windows = F.when(F.size("words") >= WINDOW_WORDS, F.slice(hashed, 1, F.size("words") - WINDOW_WORDS + 1))
     # Equal windows are neighbours once sorted by hash; the places that have an equal
     # neighbour, back in order, cover as many words as lie before the next place.
-    starts = F.sequence(F.lit(1), F.size("words") - WINDOW_WORDS + 1)
-    hashed = F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice("words", i, WINDOW_WORDS)).alias("h"), i.alias("i")))
-    windows = F.when(F.size("words") >= WINDOW_WORDS, F.sort_array(hashed))
-    near = counted.withColumn("windows", windows)
-    same = lambda x, k: F.coalesce(F.get("windows", k)["h"] == x["h"], F.lit(False))
-    repeated = F.filter("windows", lambda x, k: same(x, k - 1) | same(x, k + 1))
-    placed = near.withColumn("places", F.sort_array(F.transform(repeated, lambda x: x["i"])))
+    near = counted.withColumn("windows", windows).withColumn(
+        "sorted",
+        F.when(
+            F.size(F.array_distinct("windows")) < F.size("windows"),
+            F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+        ),
+    )
+    same = lambda x, k: F.coalesce(F.get("sorted", k)["h"] == x["h"], F.lit(False))
+    repeated = F.filter("sorted", lambda x, k: same(x, k - 1) | same(x, k + 1))
     covered = F.aggregate(
-        "places",
+        F.sort_array(F.transform(repeated, lambda x: x["i"])),
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
         lambda acc, i: F.struct((i + WINDOW_WORDS).alias("end"), (acc["n"] + i + WINDOW_WORDS - F.greatest(acc["end"], i)).alias("n")),
         lambda acc: acc["n"],
     )
-    return placed.select(
+    return near.select(
         *keep,
         F.size("words").cast("bigint").alias("n_words"),
         "word_chars",
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
-        F.size(F.array_distinct("words")).cast("bigint").alias("n_distinct"),
         "n_upper",
-        "n_marks",
     )
 
 

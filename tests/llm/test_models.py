@@ -60,7 +60,7 @@ def test_learned_rules_drop_bad_texts(tables):
 
 
 def test_decision_list_is_ordered_and_pruned():
-    blank = dict.fromkeys(["repeat_share", "dup_lines", "distinct_share", "upper_share", "mark_share", "word_length"], 0.0)
+    blank = dict.fromkeys(["repeat_share", "dup_lines", "upper_share", "word_length"], 0.0)
     rows = [blank | {"symbol_share": i % 10 / 10, "label": int(i % 10 < 7)} for i in range(300)]
     assert learn_decision_list(rows) == [[("symbol_share", ">", 0.6)]]
     assert learn_decision_list([]) == []
