@@ -61,7 +61,7 @@ def grid_cell(value: Column | str) -> Column:
     frac = _frac_digits(v)
     padded = F.rpad(frac, 2, "0")
     shifted = F.concat(F.when(digits == "", F.lit("0")).otherwise(digits), F.substring(padded, 1, 2)).cast("bigint")
-    rest_nonzero = F.substring(frac, 3, 1 << 20).rlike("[1-9]")
+    rest_nonzero = frac.rlike("^..0*[1-9]")
     return (
         F.when(negative, -shifted - F.when(rest_nonzero, F.lit(1)).otherwise(F.lit(0)))
         .otherwise(shifted)

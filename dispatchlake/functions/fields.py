@@ -23,7 +23,8 @@ ESCAPED_APOSTROPHE = "[esc quote]"
 
 # A fire call: the whole single-line value holds the word "fire" in any case, bounded by
 # the value's edge or a character that is not a letter, digit or underscore of any script.
-FIRE_PATTERN = r"(?iU)\A.*\bfire\b.*\z"
+# Only ASCII letters are matched in either case, so no other script's letter stands for one.
+FIRE_PATTERN = r"(?i)\A.*(?<![\p{L}\p{Nd}_])fire(?![\p{L}\p{Nd}_]).*\z"
 
 # Number of leading characters of the call time that form the day key.
 DAY_KEY_LENGTH = 10

@@ -35,8 +35,11 @@ def json_elements(body: Column) -> Column:
 def is_valid_document(body: Column) -> Column:
     """True when the body is a JSON array whose elements are all objects."""
     elems = json_elements(body)
+    # A string that merely starts with a brace is no object: each element must also parse as a map.
+    maps = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "struct<v: array<map<string,string>>>", _STRICT).getField("v")
     all_objects = F.forall(elems, lambda e: F.coalesce(F.ltrim(e).startswith("{"), F.lit(False)))
-    return F.coalesce(elems.isNotNull() & all_objects, F.lit(False))
+    all_maps = (F.size(maps) == F.size(elems)) & F.forall(maps, lambda m: m.isNotNull())
+    return F.coalesce(elems.isNotNull() & all_objects & all_maps, F.lit(False))
 
 
 def with_validity(objects: DataFrame) -> DataFrame:

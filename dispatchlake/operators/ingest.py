@@ -149,16 +149,16 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
 def superseded_rows(accepted: DataFrame, order: Sequence[str] = POSITION_COLUMNS, key: str = "incident_id") -> DataFrame:
     """Accepted lines that are not their incident's last, with the winning position.
 
-    The positions are written once; the winners are a two-phase aggregate over them and
-    are joined back on the incident id, where adaptive skew-join handling splits a hot
-    incident's partition instead of sending it to a single task.
+    The positions and the winners, a two-phase aggregate over them, are written first. With
+    two stored tables to join, adaptive execution can split a hot incident's partition
+    instead of sending it to a single task.
     """
-    from dispatchlake.session import materialize
+    from dispatchlake.session import written_once
 
-    narrow = materialize(accepted.select(*order, key))
+    narrow = written_once(accepted.select(*order, key), "positions")
     position = F.struct(*[F.col(c) for c in order])
     winners = narrow.groupBy(key).agg(F.max(position).alias("_win"))
-    w = winners.select(key, *[F.col(f"_win.{c}").alias(f"winner_{c}") for c in order])
+    w = written_once(winners.select(key, *[F.col(f"_win.{c}").alias(f"winner_{c}") for c in order]), "winners")
     joined = narrow.join(w, key)
     same = F.lit(True)
     for c in order:

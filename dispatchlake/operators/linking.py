@@ -64,10 +64,14 @@ def chain_groups(
     carried = F.max("_block_last").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("_k", "_b", F.when(F.col("_first_starts"), F.col("_first")).otherwise(carried).alias("_entry"))
 
-    labelled = rows.join(blocks, ["_k", "_b"]).select("_k", "_id", F.coalesce("_local", "_entry").alias("_chain"))
+    labelled = rows.join(blocks, ["_k", "_b"]).select("_k", "_b", "_id", F.coalesce("_local", "_entry").alias("_chain"))
     # The chain summary and the join back both read the labels: written once.
     rows = materialize(labelled)
 
-    stats = rows.groupBy("_k", "_chain").agg(F.min("_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    out = rows.join(stats, ["_k", "_chain"])
+    # At a busy address all calls may form one chain. Rows are counted and joined per block of
+    # the chain; only the one-row-per-block summary is brought together per chain.
+    parts = materialize(rows.groupBy("_k", "_b", "_chain").agg(F.min("_id").alias("_least"), F.count(F.lit(1)).alias("_n")))
+    stats = parts.groupBy("_k", "_chain").agg(F.min("_least").alias("group_id"), F.sum("_n").alias("group_size"))
+    per_block = materialize(parts.join(stats, ["_k", "_chain"]).select("_k", "_b", "_chain", "group_id", "group_size"))
+    out = rows.join(per_block, ["_k", "_b", "_chain"])
     return out.select(F.col("_k").alias(key), F.col("_id").alias(ident), "group_id", "group_size")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchlake.session import ensure_checkpoint_dir, materialize
+from dispatchlake.session import ensure_checkpoint_dir, materialize, written_once
 
 _ID_SHIFT = 33  # monotonically_increasing_id = partition index << 33 | row index
 
@@ -67,6 +67,8 @@ def with_file_line_sequence(df: DataFrame, file_col: str = "feed_file", line_col
         return with_global_sequence(df, [file_col, line_col], name)
     earlier = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(file_col, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    # Stored, so that Spark sees how small it is and does not shuffle the lines to it.
+    offsets = written_once(offsets, "file-offsets")
     seq = (F.col("_off") + F.col(line_col)).cast("bigint")
     return df.join(offsets, file_col).select(seq.alias(name), *df.columns)
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dispatchlake.operators.ingest import classify_lines
 from dispatchlake.operators.outcomes import ingest_outcomes, outcome_rejects
@@ -17,17 +18,34 @@ from dispatchlake.session import scratch_path
 from dispatchlake.sources.calls_log import CallsLog
 
 
+STAGED_SCHEMA = T.StructType([*FEED_LINE_SCHEMA, T.StructField("batch", T.IntegerType())])
+
+
 def _staged_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """The feed lines written once under ``root`` partitioned by file, so a step reads only
-    its own files' folders. A staging cut short has no completion marker and is redone."""
+    """The feed lines under ``root``, partitioned by file, so a step reads only its own files.
+
+    Each call adds the files that are not staged yet as one more batch. A batch cut short
+    has no completion marker; it is not read, and its files are staged again.
+    """
     staged = os.path.join(root, "staged")
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(staged, "_SUCCESS"))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(marker):
+    folder = jvm.org.apache.hadoop.fs.Path(staged)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = {s.getPath().getName(): s.getPath() for s in fs.listStatus(folder)} if fs.exists(folder) else {}
+    done = [int(n.split("=")[1]) for n, p in batches.items() if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+    def complete() -> DataFrame:
+        return spark.read.schema(STAGED_SCHEMA).parquet(staged).filter(F.col("batch").isin(done))
+
+    new = lines.select("feed_file", "line_no", "line")
+    if done:
+        new = new.join(complete().select("feed_file").distinct(), "feed_file", "left_anti")
+    if not done or not new.isEmpty():
+        batch = len(batches)
         # No shuffle: each task writes its own lines into per-file folders.
-        lines.select("feed_file", "line_no", "line").write.mode("overwrite").partitionBy("feed_file").parquet(staged)
-    return spark.read.schema(FEED_LINE_SCHEMA).parquet(staged)
+        new.write.partitionBy("feed_file").parquet(os.path.join(staged, f"batch={batch}"))
+        done.append(batch)
+    return complete().drop("batch")
 
 
 def ingest_files_resumable(
@@ -75,14 +93,16 @@ def ingest_files_resumable(
     return log
 
 
-def restart_ingest_after_stop(spark: SparkSession, data_dir: str, stops: Sequence[int] = (1, 2)) -> DataFrame:
+def restart_ingest_after_stop(
+    spark: SparkSession, data_dir: str, stops: Sequence[int] = (1, 2), files_per_step: int = 16
+) -> DataFrame:
     """Ingest the feed with stops after the given numbers of steps, restarting each time;
     returns the final calls table."""
     root = scratch_path(spark, "resumable")
     lines = feed_lines(spark, data_dir, spread_lines=False)
     for n in stops:
-        ingest_files_resumable(spark, lines, root, max_steps=n)
-    return ingest_files_resumable(spark, lines, root).current()
+        ingest_files_resumable(spark, lines, root, files_per_step, max_steps=n)
+    return ingest_files_resumable(spark, lines, root, files_per_step).current()
 
 
 # Jobs of this module that take (spark, data_dir), by name.

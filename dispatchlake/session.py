@@ -41,8 +41,17 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def runs_on_one_machine(master: str) -> bool:
+    """Whether the driver and all executors share one file system (``local``, ``local[n]``)."""
+    return master.split("[")[0] == "local"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is set only when none is configured."""
+    """The session's checkpoint folder, from ``spark.checkpoint.dir``.
+
+    Without that setting a single-machine session gets a fresh temporary folder. A cluster
+    has no folder that is safe to guess, so there it is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -50,6 +59,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not runs_on_one_machine(sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="dispatchlake-ckpt-"))
     return sc.getCheckpointDir()
@@ -66,6 +77,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def written_once(df, name: str):
+    """``df`` written as a Parquet table in the scratch folder and read back.
+
+    Spark then knows the table's true size: it broadcasts a small summary instead of
+    shuffling the large table that the summary came from, and it can split a hot key.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchlake.schema import FEED_LINE_SCHEMA
+from dispatchlake.session import written_once
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -53,6 +54,8 @@ def read_feed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     splits = raw.groupBy("feed_file", "_split").agg(F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("feed_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("feed_file", "_split", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # Stored, so that Spark sees how small it is and does not shuffle the lines to it.
+    splits = written_once(splits, "feed-splits")
     return raw.join(splits, ["feed_file", "_split"]).select(
         "feed_file",
         (F.col("_before") + F.col("_row_id") - F.col("_first_id") + 1).alias("line_no"),

@@ -134,7 +134,7 @@ def test_fire_kept(spark, value):
     assert _one(spark, is_fire("v"), value) is True
 
 
-@pytest.mark.parametrize("value", ["Wildfire", "Fire_Watch", "Fire2", "Fi-re", "", None, "Fire\n", "éFire", "Bonfire"])
+@pytest.mark.parametrize("value", ["Wildfire", "Fire_Watch", "Fire2", "Fi-re", "", None, "Fire\n", "éFire", "Bonfire", "f\u0131re"])
 def test_fire_dropped(spark, value):
     assert _one(spark, is_fire("v"), value) is False
 

@@ -38,3 +38,12 @@ def test_resume_after_stops_and_cut_short_step(spark, tmp_path):
     # Running again applies nothing twice.
     again = ingest_files_resumable(spark, lines, root)
     assert again.committed().count() == 3
+
+
+def test_files_that_arrive_later_are_applied(spark, tmp_path):
+    root = str(tmp_path / "growing")
+    ingest_files_resumable(spark, feed_frame(spark, ALL_FILES[:2]), root)
+    log = ingest_files_resumable(spark, feed_frame(spark, ALL_FILES), root, files_per_step=5)
+    whole = ingest_files_resumable(spark, feed_frame(spark, ALL_FILES), str(tmp_path / "whole"))
+    assert_same_rows(spark_rows(log.current()), spark_rows(whole.current()))
+    assert sorted(r.item for r in log.committed().collect()) == sorted(f for f, _ in ALL_FILES)
