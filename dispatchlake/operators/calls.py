@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchlake.functions.fields import cleanse_label, day_key, is_fire
+from dispatchlake.functions.fields import cleanse_label, is_fire
 from dispatchlake.schema import CALL_FIELDS, STORED_COLUMNS, STORED_NAMES
 
 
@@ -20,19 +20,11 @@ def to_stored(calls: DataFrame) -> DataFrame:
     return calls.select(*[F.col(inverse[c]).alias(c) for c in STORED_COLUMNS])
 
 
-def with_label(calls: DataFrame, source: str = "call_type", name: str = "label") -> DataFrame:
-    return calls.withColumn(name, cleanse_label(source))
-
-
 def fire_calls(calls: DataFrame, call_type: str = "call_type") -> DataFrame:
     """Calls whose raw type names a fire."""
     return calls.filter(is_fire(call_type))
 
 
-def with_day_key(calls: DataFrame, date_time: str = "date_time", name: str = "call_date") -> DataFrame:
-    return calls.withColumn(name, day_key(date_time))
-
-
 def label_counts(calls: DataFrame, call_type: str = "call_type") -> DataFrame:
     """Calls per cleansed label (null and empty labels are their own groups).
 

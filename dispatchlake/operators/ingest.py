@@ -48,18 +48,6 @@ def split_fields(lines: DataFrame, line: str = "line", keep: Sequence[str] = POS
     return parts.select(*keep, F.size("_parts").cast("int").alias("field_count"), *fields)
 
 
-def scrub_fields(calls: DataFrame) -> DataFrame:
-    """Delete double quotes from report_location, then escape apostrophes in all seven fields."""
-    cols = []
-    for name in CALL_FIELDS:
-        c = F.col(name)
-        if name == "report_location":
-            c = strip_quotes(c)
-        cols.append(escape_apostrophes(c).alias(name))
-    others = [c for c in calls.columns if c not in CALL_FIELDS]
-    return calls.select(*others, *cols)
-
-
 def classify_lines(
     lines: DataFrame,
     line: str = "line",

@@ -12,7 +12,6 @@ from dispatchlake.operators.ingest import (
     ACCEPTED,
     EMPTY_KEY,
     TOO_MANY_FIELDS,
-    accepted_rows,
     ingest_counts,
     latest_per_incident,
     rejected_rows,
@@ -172,10 +171,6 @@ def approx_distinct_incidents_per_day(spark: SparkSession, data_dir: str, rsd: f
     )
 
 
-def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_rows(classified_feed(spark, data_dir))
-
-
 # Jobs of this module that take (spark, data_dir), by name.
 JOBS = (
     "scan_feed_lines",

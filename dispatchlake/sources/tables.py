@@ -1,48 +1,48 @@
-"""Keyed tables (calls, frequencies, rejects): read, write and refresh by format and path.
-
-Any Spark data source works: file formats take a path; table connectors (a database
-connector, JDBC) take ``path=None`` and name their table in ``options``.
-"""
+"""Keyed tables (calls, frequencies, rejects): read and replace by format and path, or in a table store."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
+from dataclasses import dataclass, field
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a folder of Parquet tables."""
-    return os.path.join(data_dir, f"{name}.parquet")
+from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, path: str | None, fmt: str = "parquet", options: dict | None = None, schema=None) -> DataFrame:
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path) if path else reader.load()
+@dataclass(frozen=True)
+class StoredTable:
+    """A table that settings name instead of a path.
 
+    With ``name`` it is a table of the session's catalog, of format ``fmt``. Without, ``fmt``
+    is a table connector (a database connector, JDBC) that finds its table in ``options``.
+    """
 
-def overwrite_table(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Replace the whole table with ``df`` (earlier rows never survive)."""
-    _save(df.write.mode("overwrite").format(fmt).options(**(options or {})), path)
+    fmt: str
+    name: str | None = None
+    options: dict[str, str] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.format(self.fmt).options(**self.options)
+        return reader.table(self.name) if self.name else reader.load()
 
-def append_table(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
-    _save(df.write.mode("append").format(fmt).options(**(options or {})), path)
+    def replace(self, df: DataFrame) -> None:
+        writer = df.write.mode("overwrite").format(self.fmt).options(**self.options)
+        writer.saveAsTable(self.name) if self.name else writer.save()
 
 
-def _save(writer, path: str | None) -> None:
-    if path:
-        writer.save(path)
-    else:
-        writer.save()
+def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` inside a folder of Parquet tables."""
+    return os.path.join(data_dir, f"{name}.parquet")
 
 
-def stored_frame(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, name))
+def read_table(spark: SparkSession, table: str | StoredTable, fmt: str = "parquet") -> DataFrame:
+    """The table at a path in format ``fmt``, or the one that a table store keeps."""
+    return table.read(spark) if isinstance(table, StoredTable) else spark.read.format(fmt).load(table)
 
 
-def select_stored(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
+def overwrite_table(df: DataFrame, table: str | StoredTable, fmt: str = "parquet") -> None:
+    """Replace the whole table with ``df`` (earlier rows never survive)."""
+    if isinstance(table, StoredTable):
+        table.replace(df)
+    else:
+        df.write.mode("overwrite").format(fmt).save(table)

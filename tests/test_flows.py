@@ -7,6 +7,7 @@ from dispatchlake.operators.exports import is_valid_document
 from dispatchlake.operators.linking import chain_groups
 from dispatchlake.plans import flows
 from dispatchlake.session import runs_on_one_machine
+from dispatchlake.sources.tables import StoredTable
 from tests.feeds import feed_frame
 
 HEADER = "Address,Call Type,Call Time,Latitude,Longitude,Report Location,Incident ID"
@@ -70,3 +71,20 @@ def test_busy_address_is_joined_per_hour(spark):
     assert {(r.group_id, r.group_size) for r in found.collect()} == {("0000", 60)}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "_b#" in plan[plan.index("Join") :].split("\n")[0]
+
+
+def test_tables_in_a_store_are_reached_by_settings(spark, sf_tiny, monkeypatch):
+    seen = []
+    for way in "read", "replace":
+        real = getattr(StoredTable, way)
+        monkeypatch.setattr(StoredTable, way, lambda self, arg, real=real, way=way: seen.append((way, self.name.split("_")[0], self.options)) or real(self, arg))
+    options = {"compression": "gzip"}
+    found = flows.run_flows_on_table_store(spark, sf_tiny, options=options)
+    assert {s[:2] for s in seen} == {(w, t) for w in ("read", "replace") for t in ("calls", "frequency")}
+    assert all(s[2] == options for s in seen)
+    calls = flows.ingest_feed_to_calls(spark, sf_tiny)
+    assert found.count() == calls.count() == found.select("id").distinct().count()
+    labels = {r.call_type: r["count"] for r in flows.call_type_frequency_job(spark, sf_tiny).collect() if r.call_type}
+    assert {r.type_count for r in found.select("type_count").distinct().collect()} - {None} == set(labels.values())
+    documents = flows.fire_daily_export_job(spark, sf_tiny)
+    assert found.filter("document_day is not null").select("document_day").distinct().count() == documents.count()
