@@ -37,10 +37,12 @@ NEGATION_REACH = 3
 
 # Labelled texts of each class that the grammar is fitted on.
 FIT_ROWS = 2_500
-STEM_LENGTHS = (4, 5, 6)
-# A learned word or stem needs so many different words before it in toxic texts, and must be
-# in so many times the share of toxic texts as of clean ones.
-CONTEXTS, TIMES_CLEAN = 8, 10
+STEM_LENGTHS = (4, 5, 6, 7)
+# A learned word or stem needs so many different words before it in toxic texts, and so many
+# times more of them, for the number of texts, than there are clean texts with it.
+CONTEXTS, TIMES_CLEAN = 12, 12
+# Words before a term that one batch of texts reports at most; far more than it needs.
+CONTEXTS_KEPT = 64
 # Clean texts hold some stems by chance. So many times their rate is taken off a text's weight.
 CHANCE = 3
 
@@ -105,7 +107,7 @@ class Grammar:
 
 def _stem_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For the words and stems of each batch: the toxic and clean texts that hold them, and some
-    of the words before them in toxic texts, as many as a stem needs."""
+    of the words before them in toxic texts."""
     for batch in batches:
         texts, before = (Counter(), Counter()), defaultdict(set)
         for text, label in zip(batch["text"], batch["label"]):
@@ -115,7 +117,7 @@ def _stem_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts[label].update(terms.keys())
             if label:
                 for term, word in terms.items():
-                    if len(before[term]) < CONTEXTS:
+                    if len(before[term]) < CONTEXTS_KEPT:
                         before[term].add(word)
         rows = [(*term, texts[1][term], texts[0][term], sorted(before.get(term, ()))) for term in texts[0].keys() | texts[1].keys()]
         yield pd.DataFrame(rows, columns=["term", "whole", "toxic", "clean", "before"])
@@ -124,15 +126,15 @@ def _stem_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learned_insults(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
     """Whole words and stems that mark toxic texts in ``sample`` (text, label).
 
-    Copies of one toxic text repeat its words in the same surroundings, so a word must also
-    have different words before it.
+    Copies of one toxic text repeat its words in the same surroundings, so a word
+    counts by the different words before it.
     """
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     rows = sample.mapInPandas(_stem_rows, "term string, whole boolean, toxic bigint, clean bigint, before array<string>")
     counted = rows.groupBy("term", "whole").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.size(F.array_distinct(F.flatten(F.collect_list("before")))).alias("contexts")
     )
-    frequent = F.col("toxic") * sizes.get(0, 0) >= TIMES_CLEAN * sizes.get(1, 0) * F.col("clean")
+    frequent = F.least("toxic", "contexts") * sizes.get(0, 0) >= TIMES_CLEAN * sizes.get(1, 0) * F.col("clean")
     strong = counted.filter((F.col("contexts") >= CONTEXTS) & frequent).collect()
     words = {r["term"]: r["toxic"] for r in strong if r["whole"]}
     stems = {r["term"]: r["toxic"] for r in strong if not r["whole"]}
