@@ -18,6 +18,9 @@ from dispatchlake.session import scratch_path
 from dispatchlake.sources.calls_log import CallsLog
 
 
+# Steps that a call takes for a long feed, unless the number of files per step is given.
+STEPS = 16
+
 STAGED_SCHEMA = T.StructType([*FEED_LINE_SCHEMA, T.StructField("batch", T.IntegerType())])
 
 
@@ -52,12 +55,12 @@ def ingest_files_resumable(
     spark: SparkSession,
     lines: DataFrame,
     root: str,
-    files_per_step: int = 1,
+    files_per_step: int | None = None,
     max_steps: int | None = None,
     compact_every: int = 20,
     stage: bool = True,
 ) -> CallsLog:
-    """Apply the feed file by file into the calls log under ``root``; resume where it stopped.
+    """Apply the feed in steps of whole files into the calls log under ``root``; resume where it stopped.
 
     With ``stage`` the lines are first written once partitioned by file, so each step
     reads only its files (partition pruning) instead of filtering the whole feed. The
@@ -73,7 +76,8 @@ def ingest_files_resumable(
     next_step = 0 if last_step is None else int(last_step) + 1
     files = [r.feed_file for r in lines.select("feed_file").distinct().orderBy("feed_file").collect()]
     pending = [f for f in files if f not in done]
-    steps = [pending[i : i + files_per_step] for i in range(0, len(pending), files_per_step)]
+    size = files_per_step or max(1, len(pending) // STEPS)
+    steps = [pending[i : i + size] for i in range(0, len(pending), size)]
     applied = 0
     for i, group in enumerate(steps):
         if max_steps is not None and i >= max_steps:
@@ -93,16 +97,14 @@ def ingest_files_resumable(
     return log
 
 
-def restart_ingest_after_stop(
-    spark: SparkSession, data_dir: str, stops: Sequence[int] = (1, 2), files_per_step: int = 16
-) -> DataFrame:
+def restart_ingest_after_stop(spark: SparkSession, data_dir: str, stops: Sequence[int] = (1, 2)) -> DataFrame:
     """Ingest the feed with stops after the given numbers of steps, restarting each time;
     returns the final calls table."""
     root = scratch_path(spark, "resumable")
     lines = feed_lines(spark, data_dir, spread_lines=False)
     for n in stops:
-        ingest_files_resumable(spark, lines, root, files_per_step, max_steps=n)
-    return ingest_files_resumable(spark, lines, root, files_per_step).current()
+        ingest_files_resumable(spark, lines, root, max_steps=n)
+    return ingest_files_resumable(spark, lines, root).current()
 
 
 # Jobs of this module that take (spark, data_dir), by name.
