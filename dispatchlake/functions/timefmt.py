@@ -78,3 +78,19 @@ def _strict_day(text: Column) -> Column:
 def calendar_day(date_time: Column | str) -> Column:
     """Calendar date of the first ten characters read as MM/dd/yyyy; null unless a real date."""
     return _strict_day(F.substring(_col(date_time), 1, 10))
+
+
+# Further layouts that feeds use: ISO, and a short one with a two-digit year of this century.
+ISO_SHAPE = r"\A(\d{4})-(\d{2})-(\d{2})T(\d{2}:\d{2}:\d{2})\z"
+SHORT_SHAPE = r"\A(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})\z"
+
+
+def parse_any_call_time(date_time: Column | str) -> Column:
+    """Wall-clock timestamp of a call time in any layout that feeds use; null unless a real time.
+
+    The ISO and short layouts are rewritten as a 24-hour feed time and parsed as such.
+    """
+    c = _col(date_time)
+    month, day, year, hour, minute = (F.regexp_extract(c, SHORT_SHAPE, i) for i in range(1, 6))
+    short = F.concat(F.lpad(month, 2, "0"), F.lit("/"), F.lpad(day, 2, "0"), F.lit("/20"), year, F.lit(" "), F.lpad(hour, 2, "0"), F.lit(":"), minute, F.lit(":00"))
+    return parse_call_time(F.when(c.rlike(SHORT_SHAPE), short).otherwise(F.regexp_replace(c, ISO_SHAPE, "$2/$3/$1 $4")))

@@ -5,10 +5,12 @@ A body is valid when it parses in full as a JSON array whose elements are all ob
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlake.schema import JSON_FIELDS
+from dispatchlake.schema import CALL_FIELDS, JSON_FIELDS, JSON_NAMES, STORED_COLUMNS, STORED_NAMES
 
 _ELEMENTS = "array<string>"
 # A document as an array of call objects with the seven string fields.
@@ -58,12 +60,24 @@ def invalid_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def read_back_calls(objects: DataFrame) -> DataFrame:
+def read_back_calls(objects: DataFrame, keep: Sequence[str] = ("bucket", "object_key")) -> DataFrame:
     """One row per call object of every valid body, with its 0-based array position."""
     valid = with_validity(objects).filter(F.col("valid"))
-    parsed = valid.select("bucket", "object_key", F.from_json("body", _CALLS, _STRICT).alias("calls"))
-    exploded = parsed.select("bucket", "object_key", F.posexplode("calls").alias("position", "c"))
-    return exploded.select("bucket", "object_key", F.col("position").cast("int"), *[F.col(f"c.{f}").alias(f) for f in JSON_FIELDS])
+    parsed = valid.select(*keep, F.from_json("body", _CALLS, _STRICT).alias("calls"))
+    exploded = parsed.select(*keep, F.posexplode("calls").alias("position", "c"))
+    return exploded.select(*keep, F.col("position").cast("int"), *[F.col(f"c.{f}").alias(f) for f in JSON_FIELDS])
+
+
+def newest_calls(objects: DataFrame) -> DataFrame:
+    """The stored calls that call objects (with last_modified) stand for, one row per incident id.
+
+    The object of the latest document supplies the whole row; ties go to the greatest bucket,
+    then object key, then position.
+    """
+    order = F.struct("last_modified", "bucket", "object_key", "position")
+    stored = {STORED_NAMES[f]: JSON_NAMES[f] for f in CALL_FIELDS}
+    row = F.struct(*[F.col(stored[c]).alias(c) for c in STORED_COLUMNS if c != "id"], "bucket", "object_key")
+    return objects.groupBy(F.col("incidentId").alias("id")).agg(F.max_by(row, order).alias("w")).select("id", "w.*")
 
 
 def day_totals(objects: DataFrame) -> DataFrame:

@@ -54,3 +54,18 @@ SELECT coalesce(n.call_date, o.object_key) AS call_date,
             WHEN n.body = o.body THEN 'unchanged' ELSE 'changed' END AS status
 FROM new_docs n FULL OUTER JOIN earlier o ON n.call_date = o.object_key
 """
+
+RESTORE_CALLS_FROM_EXPORTS_SQL = f"""
+SELECT incidentId, address, callType, dateTime, latitude, longitude, reportLocation, bucket, object_key FROM (
+    SELECT *, row_number() OVER (PARTITION BY incidentId ORDER BY last_modified DESC, bucket DESC, object_key DESC, position DESC) AS rn
+    FROM ({READ_BACK_EXPORT_SQL}) JOIN (SELECT DISTINCT bucket, object_key, last_modified FROM export_objects) USING (bucket, object_key)
+    WHERE incidentId <> '')
+WHERE rn = 1
+"""
+
+EXPORT_INCREMENTAL_REWRITE_SQL = WITH_FEED + f"""
+, new_docs AS ({_FIRE_DOCS_BODY.format(source="calls", fire=fire("call_type"))}),
+earlier AS ({LATEST_EXPORT_PER_DAY_SQL})
+SELECT n.call_date, n.body, o.body IS NULL OR n.body <> o.body AS rewritten
+FROM new_docs n LEFT JOIN earlier o ON n.call_date = o.object_key
+"""

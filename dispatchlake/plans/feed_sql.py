@@ -209,3 +209,7 @@ SELECT regexp_replace(call_type, '["|,-]', '', 'g') AS call_type, count(*) AS co
 """
 
 STREAMING_DAILY_FIRE_DOCUMENTS_SQL = FIRE_DAILY_EXPORT_JOB_SQL
+
+STREAM_RESTART_MID_FEED_SQL = WITH_FEED + """
+SELECT address, call_type, date_time, latitude, longitude, report_location, incident_id, versions FROM latest
+"""

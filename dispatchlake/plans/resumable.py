@@ -84,7 +84,7 @@ def ingest_files_resumable(
             break
         part = lines.filter(F.col("feed_file").isin(group))
         outcomes = ingest_outcomes(classify_lines(part))
-        latest = outcomes.filter(F.col("kind") == "accepted").select(*CALL_FIELDS, *POSITION_COLUMNS)
+        latest = outcomes.filter(F.col("kind") == "accepted").select(*CALL_FIELDS, *POSITION_COLUMNS, "versions")
         log.write_step(next_step, latest, outcome_rejects(outcomes))
         log.commit(next_step, group)
         if compact_every and (next_step + 1) % compact_every == 0:

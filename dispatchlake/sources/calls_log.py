@@ -44,8 +44,9 @@ class CallsLog:
         return self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits)
 
     def write_step(self, step: int, latest: DataFrame, rejects: DataFrame) -> None:
-        """Write one step's latest calls (fields + position) and its rejected lines."""
-        calls = latest.select(*CALL_FIELDS, *self.order).withColumn("step", F.lit(step).cast("bigint"))
+        """Write one step's latest calls (fields, position, and ``versions``, the number of
+        lines the step applied to each) and its rejected lines."""
+        calls = latest.select(*CALL_FIELDS, *self.order, "versions").withColumn("step", F.lit(step).cast("bigint"))
         calls.write.mode("overwrite").parquet(os.path.join(self.deltas, f"step={step}"))
         rejects.withColumn("step", F.lit(step).cast("bigint")).write.mode("overwrite").parquet(
             os.path.join(self.rejects, f"step={step}")
@@ -96,7 +97,7 @@ class CallsLog:
             parts.append(deltas.join(self._committed_steps(), "step", "left_semi"))
         if not parts:
             return None
-        cols = [*CALL_FIELDS, *self.order, "step"]
+        cols = [*CALL_FIELDS, *self.order, "versions", "step"]
         out = parts[0].select(*cols)
         for p in parts[1:]:
             out = out.unionByName(p.select(*cols))
@@ -113,7 +114,8 @@ class CallsLog:
         state.write.mode("overwrite").parquet(os.path.join(self.bases, f"step={step}"))
 
     def current_positions(self, before_step: int | None = None, incidents: DataFrame | None = None) -> DataFrame:
-        """Current calls with the arrival position of the line that supplied them.
+        """Current calls with the arrival position of the line that supplied them and the
+        number of lines applied so far (``versions``).
 
         ``before_step`` limits the state to committed steps before it (the state a step
         started from, the same however often the step is re-run); ``incidents`` (a frame
@@ -123,13 +125,13 @@ class CallsLog:
         if deltas is not None and incidents is not None:
             deltas = deltas.join(incidents.select("incident_id").distinct(), "incident_id", "left_semi")
         if deltas is None:
-            schema = ", ".join([f"{c} string" for c in CALL_FIELDS] + [f"{c} {'bigint' if c == 'line_no' or c == 'seq' else 'string'}" for c in self.order])
+            schema = ", ".join([f"{c} string" for c in CALL_FIELDS] + [f"{c} {'bigint' if c == 'line_no' or c == 'seq' else 'string'}" for c in self.order] + ["versions bigint"])
             return self.spark.createDataFrame([], schema)
         others = [c for c in CALL_FIELDS if c != "incident_id"]
         pos = F.struct(*[F.col(c) for c in self.order])
         w = F.max_by(F.struct(*[F.col(c) for c in others + self.order]), pos)
-        agg = deltas.groupBy("incident_id").agg(w.alias("_w"))
-        return agg.select(*[F.col("incident_id") if c == "incident_id" else F.col(f"_w.{c}").alias(c) for c in CALL_FIELDS], *[F.col(f"_w.{c}").alias(c) for c in self.order])
+        agg = deltas.groupBy("incident_id").agg(w.alias("_w"), F.sum("versions").alias("versions"))
+        return agg.select(*[F.col("incident_id") if c == "incident_id" else F.col(f"_w.{c}").alias(c) for c in CALL_FIELDS], *[F.col(f"_w.{c}").alias(c) for c in self.order], "versions")
 
     def deltas_until(self, step: int) -> DataFrame:
         """Every committed delta row of steps up to and including ``step``."""

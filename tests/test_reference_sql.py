@@ -4,6 +4,7 @@ import pytest
 
 from dispatchlake.plans import (
     call_reports,
+    call_tables,
     export_jobs,
     export_sql,
     feed_jobs,
@@ -14,6 +15,7 @@ from dispatchlake.plans import (
     store_jobs,
     store_sql,
     stream_jobs,
+    table_sql,
 )
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -61,6 +63,12 @@ CASES = {
     "latest_export_per_day": (export_jobs.latest_export_per_day, export_sql.LATEST_EXPORT_PER_DAY_SQL),
     "export_day_totals": (export_jobs.export_day_totals, export_sql.EXPORT_DAY_TOTALS_SQL),
     "export_changed_days": (export_jobs.export_changed_days, export_sql.EXPORT_CHANGED_DAYS_SQL),
+    "restore_calls_from_exports": (export_jobs.restore_calls_from_exports, export_sql.RESTORE_CALLS_FROM_EXPORTS_SQL),
+    "export_incremental_rewrite": (export_jobs.export_incremental_rewrite, export_sql.EXPORT_INCREMENTAL_REWRITE_SQL),
+    "stream_restart_mid_feed": (stream_jobs.stream_restart_mid_feed, feed_sql.STREAM_RESTART_MID_FEED_SQL),
+    "build_clean_calls_table": (call_tables.build_clean_calls_table, table_sql.BUILD_CLEAN_CALLS_TABLE_SQL),
+    "call_state_history": (call_tables.call_state_history, table_sql.CALL_STATE_HISTORY_SQL),
+    "calls_near_fires": (call_tables.calls_near_fires, table_sql.CALLS_NEAR_FIRES_SQL),
     "late_arriving_calls": (feed_jobs.late_arriving_calls, report_sql.LATE_ARRIVING_CALLS_SQL),
 }
 

@@ -17,8 +17,8 @@ def test_resume_after_stops_and_cut_short_step(spark, tmp_path):
 
     # A stop in the middle of step 1: its delta was written, its commit was not.
     stale = calls_of(latest_per_incident(accepted_rows(classify_lines(feed_frame(spark, ALL_FILES[2:])))))
-    stale = stale.withColumn("feed_file", F.lit("zzz")).withColumn("line_no", F.lit(99).cast("bigint"))
-    log.write_step(1, stale.select(*CALL_FIELDS, "feed_file", "line_no"), spark.createDataFrame([], "feed_file string, line_no bigint, line string, reason string"))
+    stale = stale.withColumn("feed_file", F.lit("zzz")).withColumn("line_no", F.lit(99).cast("bigint")).withColumn("versions", F.lit(1).cast("bigint"))
+    log.write_step(1, stale.select(*CALL_FIELDS, "feed_file", "line_no", "versions"), spark.createDataFrame([], "feed_file string, line_no bigint, line string, reason string"))
     assert_same_rows(
         spark_rows(log.current()),
         spark_rows(calls_of(latest_per_incident(accepted_rows(classify_lines(feed_frame(spark, ALL_FILES[:1])))))),
