@@ -77,7 +77,8 @@ class PassageFinder:
                 start, stop = max(0, word - b - slack), min(len(words), word - b + len(self.items[item]) + slack)
                 known = windows.setdefault(item, [])
                 if known and start <= known[-1][1]:
-                    known[-1][1] = max(stop, known[-1][1])
+                    # A piece that repeats inside an item may put its start further left.
+                    known[-1] = [min(start, known[-1][0]), max(stop, known[-1][1])]
                 else:
                     known.append([start, stop])
         found = []

@@ -33,7 +33,10 @@ BESIDE = re.compile(
     r"|sidebar|side|aside|widget|footer|foot|masthead|site-header|page-header|topbar|toolbar|comments?|respond|disqus|replies|share|sharing|social|related|recommended|pagination|pager|search|login)(?:$|[\s_-])",
     re.I,
 )
+# An article may mention comments among its classes; a reader's comment starts with the word.
+COMMENT = re.compile(r"(?:^|\s)comment", re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
+HEADING = re.compile(r"/h[1-6]$")
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 
@@ -54,8 +57,9 @@ def _is_beside(tag: str, attributes: str, inside: list[str]) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and BESIDE.search(value):
-            return True
+        if name in ("class", "id", "role") and tag not in ("html", "body", "main"):
+            if (COMMENT if tag == "article" else BESIDE).search(value):
+                return True
     return False
 
 
@@ -125,6 +129,23 @@ def path_scores(blocks: list[Block]) -> list[float]:
     return [(raw[max(0, i - 1)] + 2 * r + raw[min(len(raw) - 1, i + 1)]) / 4 for i, r in enumerate(raw)]
 
 
+def _whole_article(blocks: list[Block], element: int) -> int:
+    """The article around the element with the running text: the ``article`` or ``main`` it lies
+    in, or else the outermost element that adds only headings."""
+    inside = next(b for b in blocks if element in b.elements)
+    depth = inside.elements.index(element) + 1
+    tags = inside.path.split("/")[:depth]
+    for marked in ("article", "main"):
+        if marked in tags:
+            return inside.elements[depth - 1 - tags[::-1].index(marked)]
+    for parent in reversed(inside.elements[: depth - 1]):
+        added = [b for b in blocks if parent in b.elements and element not in b.elements]
+        if not all(HEADING.search(b.path) for b in added):
+            break
+        element = parent
+    return element
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, separated by an empty line; empty if there is none."""
     blocks = text_blocks(html or "")
@@ -144,6 +165,8 @@ def main_text(html: str | None) -> str:
         # A single paragraph: its siblings, such as the heading, belong to it.
         parent = next(b.elements[:-1] for b in blocks if article in b.elements)
         article = parent[-1] if parent else None
+    if article is not None:
+        article = _whole_article(blocks, article)
     return "\n\n".join(b.text for b in blocks if article is None or article in b.elements)
 
 

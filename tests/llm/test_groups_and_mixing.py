@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispatchlake.llm.components import connected_components
-from dispatchlake.llm.decontamination import benchmark_passages, best_match, drop_contaminated
+from dispatchlake.llm.decontamination import PassageFinder, benchmark_passages, best_match, drop_contaminated
 from dispatchlake.llm.mixing import mix_counts, mix_targets, mixed_blocks, permuted, shard_draws, word_count
 from dispatchlake.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_links
 
@@ -104,6 +104,16 @@ def test_bit_parallel_distance():
         assert best_match(item, words)[0] == plain_distance(item, words)
 
 
+def test_an_item_that_repeats_its_own_words_is_found():
+    again = "the same four words"
+    item = f"{again} {' '.join(f'w{i}' for i in range(12))} {again}".split()
+    # One edit in each piece but the last, whose words also stand at the item's start.
+    edited = ["x" if i in (0, 5, 9, 13) else w for i, w in enumerate(item)]
+    for words in item, edited:
+        text = " ".join(["before"] * 9 + words + ["after"] * 9)
+        assert [hit[0] for hit in PassageFinder([(1, " ".join(item))]).find(text)] == [1]
+
+
 def test_edited_passages_are_found(spark, odd_docs):
     item = [f"w{i}" for i in range(20)]
     edited = [*item[:3], "new", *item[3:8], *item[9:15], "other", *item[16:]]

@@ -107,6 +107,14 @@ def test_article_without_its_surroundings():
     assert main_text(divs) == main_text(PAGE)
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_headings_outside_the_text_column_belong_to_the_article(around):
+    text = "".join(f"<p>Paragraph {i}, which is long enough, has commas, and goes on.</p>" for i in range(4))
+    page = f'<body><nav><a>Home</a></nav><{around}><h1>Title</h1><div class="body">{text}</div></{around}><article class="comment"><p>I, for one, disagree.</p></article></body>'
+    blocks = main_text(page).split("\n\n")
+    assert blocks[0] == "Title" and len(blocks) == 5
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "plain text"), (4, "u", "<p>un<closed"), (5, "u", "<" * 5000), (1, "u", None), (6, "u", "<p>" * 3000 + "x")]
     found = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
