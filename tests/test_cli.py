@@ -8,7 +8,7 @@ def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
     printed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()]
     assert printed == sorted(jobs())
-    assert len(printed) == 66
+    assert len(printed) == 72
 
 
 def test_run_writes_result(spark, sf_tiny, tmp_path):
