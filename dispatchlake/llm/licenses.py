@@ -112,6 +112,7 @@ class LicenceScanner:
         named = [(plain_words(p), label, True) for p, label in phrases.items()]
         named += [(plain_words(text), label.split(" ")[0], False) for label, text in templates.items()]
         self.words, self.labels, self.exact = (list(x) for x in zip(*named))
+        self.shortest = min(map(len, self.words))
         self.automaton = SuffixAutomaton(self.words)
 
     def scan(self, text: str | None) -> dict:
@@ -120,7 +121,7 @@ class LicenceScanner:
         places: set[tuple[int, str]] = set()
         chains: dict[int, list[list[int]]] = {}
         for last, length, state in self.automaton.matches(words):
-            if length < 3:
+            if length < self.shortest:
                 continue
             # Phrases lie anywhere inside a maximal run, so look at each shorter run's places too.
             start = last - length + 1

@@ -111,10 +111,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one of the smallest id.
 
-    Repeated rows of a kept document count as copies and leave one. Rows without a doc_id
-    cannot be told apart and stay. The columns are those of ``docs``.
+    Rows that share an id are told apart by their texts, so each group leaves exactly one row.
+    A row without an id stays only if its whole group has none. The columns are those of ``docs``.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    once = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
-    return once.unionByName(docs.filter(F.col("doc_id").isNull()))
+    # Rows with an id sort before those without.
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = staged(groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct(), "kept-documents")
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    chosen = packed.id.eqNullSafe(kept.kept.doc_id) & (packed.text_hash == kept.kept.text_hash)
+    return packed.join(kept, chosen, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")

@@ -58,6 +58,15 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert ids == [(False, i) for i in [0, *range(3, 15)]] + [(True, 0)]
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abc"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (2, texts[1]), (3, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2])]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, text_hash int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(texts[0], 1), (texts[1], 2), (texts[2], None)]
+
+
 def test_targets_stop_at_twice_the_size():
     assert mix_targets([100, 100, 100], [3, 1, 2], 1.5, 2) == pytest.approx([200, 250 / 3, 500 / 3])
     assert mix_targets([10, 0, 1000], [3, 1, 2], 1.5, 2) == pytest.approx([20, 0, 1495])

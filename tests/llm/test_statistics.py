@@ -99,6 +99,12 @@ def test_licence_phrases(docs):
     by_row(docs, scan_licences(docs).select(columns), plain_phrases)
 
 
+def test_phrases_of_one_and_two_words(spark):
+    docs = spark.createDataFrame([(1, "Public domain, or the Unlicense."), (2, "public")], "doc_id bigint, text string")
+    found = scan_licences(docs, {"public domain": "pd", "unlicense": "unlicense"}, {}).collect()
+    assert sorted((r.doc_id, r.n_base, r.first_word, r.last_word, r.labels) for r in found) == [(1, 2, 0, 4, "pd,unlicense"), (2, 0, None, None, "")]
+
+
 def test_masked_texts_hold_no_secret_and_keep_the_rest(odd_docs):
     masked = mask_secrets(odd_docs)
     assert masked.columns == odd_docs.columns and masked.count() == odd_docs.count()
