@@ -115,9 +115,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     A row without an id stays only if its whole group has none. The columns are those of ``docs``.
     """
     # Rows with an id sort before those without.
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("name")
     groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits)
-    kept = staged(groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct(), "kept-documents")
-    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
-    chosen = packed.id.eqNullSafe(kept.kept.doc_id) & (packed.text_hash == kept.kept.text_hash)
-    return packed.join(kept, chosen, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
+    kept = staged(groups.filter("doc_id = component_id").select(F.col("doc_id").alias("name")).distinct(), "kept-documents")
+    # Joined and made distinct by the same key, so the texts are shuffled once.
+    packed = docs.select(name.alias("key"), F.struct(*docs.columns).alias("row"))
+    return packed.join(kept, packed.key == kept.name).dropDuplicates(["name"]).select("row.*")
