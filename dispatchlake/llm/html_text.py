@@ -4,7 +4,8 @@ A page is read into text blocks, each with its path of tags from the root. Text
 punctuation and link share are summed per path: the paths of an article hold much punctuated
 text in few nodes, those of menus and footers little. The scores of the paths are smoothed
 over the neighbouring blocks, the fused score picks the blocks of running text, and the
-element that holds most of them is the article.
+element that holds most of them is the article. Parts whose class or id says that they lie
+beside the article are left out, unless they hold the running text themselves.
 """
 
 from __future__ import annotations
@@ -20,21 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
-SKIPPED = frozenset("script style noscript template iframe svg canvas object select option button textarea title head form nav footer aside dialog".split())
+SKIPPED = frozenset("script style noscript template iframe svg canvas object select option button textarea datalist title head nav footer aside dialog".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Opening one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 SAME_LEVEL = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-# Words in class, id and role that mark parts beside the article.
+# Words in class, id and role that mark parts beside the article. "has-sidebar" and
+# "comments-open" tell of such a part elsewhere.
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?"
-    r"|sidebar|side|aside|widget|footer|foot|masthead|site-header|page-header|topbar|toolbar|comments?|respond|disqus|replies|share|sharing|social|related|recommended|pagination|pager|search|login)(?:$|[\s_-])",
+    r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(?:ads?|adverts?|advertisement|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?"
+    r"|sidebar|side|aside|widget|footer|foot|masthead|site-header|page-header|topbar|toolbar|comments?|respond|disqus|replies|share|sharing|social|related|recommended|pagination|pager|search|login)(?=$|[_-])(?!-(?:open|closed)$)",
     re.I,
 )
 # An article may mention comments among its classes; a reader's comment starts with the word.
-COMMENT = re.compile(r"(?:^|\s)comment", re.I)
+COMMENT = re.compile(r"^comment(?!s?-(?:open|closed)$)", re.I)
+READERS = re.compile(r"(?:comments?|respond|disqus|replies)$", re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 HEADING = re.compile(r"/h[1-6]$")
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
@@ -50,48 +53,59 @@ class Block:
     linked: int
 
 
-def _is_beside(tag: str, attributes: str, inside: list[str]) -> bool:
-    if tag in SKIPPED or tag == "header" and "article" not in inside and "main" not in inside:
+@dataclass
+class Part:
+    """Text inside a block, whether it is linked, and the marks of the elements around it."""
+
+    text: str
+    linked: bool
+    marks: frozenset[str]
+
+
+def _is_skipped(tag: str, attributes: list[tuple[str, str]], inside: list[str]) -> bool:
+    """Whether an element never holds text of the article: hidden, a form's control, a menu."""
+    if tag in SKIPPED or tag == "header" and "article" not in inside and "main" not in inside or tag == "label" and "form" in inside:
         return True
-    for name, value in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and tag not in ("html", "body", "main"):
-            if (COMMENT if tag == "article" else BESIDE).search(value):
-                return True
-    return False
+    return any(
+        name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value)
+        for name, value in attributes
+    )
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The page's text blocks in order, without the parts that tags or attributes mark as
-    lying beside the article."""
-    # Open elements: (tag, number, beside the article).
-    stack: list[tuple[str, int, bool]] = []
-    blocks, parts, linked, numbered = [], [], 0, 0
+def _marks(tag: str, attributes: list[tuple[str, str]]) -> set[str]:
+    """The names in class, id and role that mark a part beside the article, each up to the word that says so."""
+    if tag in ("html", "body", "main"):
+        return set()
+    words = COMMENT if tag == "article" else BESIDE
+    names = [n for name, value in attributes if name in ("class", "id", "role") for n in value.lower().split()]
+    return {n[: m.end()] for n in names for m in words.finditer(n)}
+
+
+def _page_parts(html: str) -> list[tuple[tuple[int, ...], str, list[Part]]]:
+    """The elements around each text block of the page, its path and its parts, in order."""
+    # Open elements: (tag, number, skipped, marks of it and the elements around it).
+    stack: list[tuple[str, int, bool, frozenset[str]]] = []
+    blocks, parts, numbered = [], [], 0
 
     def close_block() -> None:
-        nonlocal linked
-        text = " ".join(unescape("".join(parts)).split())
-        if text:
+        if any(not p.text.isspace() for p in parts):
             around = [e for e in stack if e[0] not in INLINE]
-            blocks.append(Block(tuple(e[1] for e in around), "/".join(e[0] for e in around), text, linked))
+            blocks.append((tuple(e[1] for e in around), "/".join(e[0] for e in around), parts.copy()))
         parts.clear()
-        linked = 0
 
     at = 0
     while m := TOKEN.match(html, at):
         at = m.end()
         tag = (m[2] or "").lower()
+        marks = stack[-1][3] if stack else frozenset()
         if not tag:
             if not m[0].startswith(("<!", "<?")) and not (stack and stack[-1][2]):
-                parts.append(m[0])
-                linked += len(m[0]) if any(e[0] == "a" for e in stack[-4:]) else 0
+                parts.append(Part(m[0], any(e[0] == "a" for e in stack[-4:]), marks))
             continue
         if tag not in INLINE:
             close_block()
         elif tag == "br":
-            parts.append(" ")
+            parts.append(Part(" ", False, frozenset()))
         if m[1]:
             if any(e[0] == tag for e in stack):
                 while stack.pop()[0] != tag:
@@ -108,8 +122,10 @@ def text_blocks(html: str) -> list[Block]:
         if tag in VOID or m[3].endswith("/") and tag not in ENDS_PARAGRAPH:
             continue
         numbered += 1
-        beside = bool(stack) and stack[-1][2] or _is_beside(tag, m[3], [e[0] for e in stack])
-        stack.append((tag, numbered, beside))
+        attributes = [(name.lower(), value.strip("\"'")) for name, value in ATTRIBUTE.findall(m[3])]
+        skipped = bool(stack) and stack[-1][2] or _is_skipped(tag, attributes, [e[0] for e in stack])
+        marks = stack[-1][3] if stack else frozenset()
+        stack.append((tag, numbered, skipped, marks | _marks(tag, attributes) if attributes else marks))
         if tag in RAW:
             end = re.compile(rf"</{tag}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
@@ -117,6 +133,49 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _joined(elements: tuple[int, ...], path: str, parts: list[Part]) -> Block:
+    text = " ".join(unescape("".join(p.text for p in parts)).split())
+    return Block(elements, path, text, sum(len(p.text) for p in parts if p.linked))
+
+
+def _layout_marks(page: list[tuple[tuple[int, ...], str, list[Part]]]) -> set[str]:
+    """The marks that do not tell what lies beside the article here, because the elements with
+    them hold the page's running text."""
+    around = [frozenset.intersection(*(p.marks for p in parts if not p.text.isspace())) for *_, parts in page]
+    marks = sorted(frozenset().union(*around), key=lambda mark: (bool(READERS.search(mark)), min(i for i, m in enumerate(around) if mark in m), mark))
+    if not marks:
+        return set()
+    blocks = [_joined(*b) for b in page]
+    scores = path_scores(blocks)
+    threshold = sum(scores) / len(scores) * 0.2
+    running = [(b, m, len(b.text) - min(b.linked, len(b.text))) for b, m, score in zip(blocks, around, scores) if score >= threshold]
+    layout: set[str] = set()
+    for mark in marks:
+        readers = bool(READERS.search(mark))
+        # What readers wrote does not count against the article, however long it is.
+        own = [r for r in running if readers or not any(READERS.search(m) for m in r[1])]
+        inside, outside = [r for r in own if mark in r[1]], [r for r in own if r[1] <= layout]
+        size, rest = sum(r[2] for r in inside), sum(r[2] for r in outside)
+        if 2 * size <= sum(r[2] for r in own) or readers and rest:
+            continue
+        # Another article on the page, or much text and no title in here: the mark is right.
+        holders = {e for b, *_ in inside for e in b.elements}
+        apart = any(e not in holders and tag in ("article", "main") for b, *_ in outside for e, tag in zip(b.elements, b.path.split("/")))
+        titled = any(mark in m and b.path.endswith("/h1") for b, m in zip(blocks, around))
+        if not apart and size >= (0.5 if titled else 0.9) * (size + rest):
+            layout.add(mark)
+    return layout
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The page's text blocks in order, without the parts that tags or attributes mark as
+    lying beside the article."""
+    page = _page_parts(html)
+    layout = _layout_marks(page)
+    blocks = [_joined(elements, path, [p for p in parts if p.marks <= layout]) for elements, path, parts in page]
+    return [b for b in blocks if b.text]
+
+
 def path_scores(blocks: list[Block]) -> list[float]:
     """Fused score of each block: unlinked text per node of its path, times punctuation per
     node, smoothed over the neighbours."""

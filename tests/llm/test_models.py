@@ -115,6 +115,30 @@ def test_headings_outside_the_text_column_belong_to_the_article(around):
     assert blocks[0] == "Title" and len(blocks) == 5
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        '<div class="content has-sidebar">{}<div class="sidebar"><p>Beside it, as ever.</p></div></div>',
+        '<div class="sidebar-right">{}</div>',
+        '<form id="page"><label>Find</label><input><select><option>All</option></select>{}<button>Send</button></form>',
+        '<div class="post widget">{}</div><div class="comments">' + "<p>I, for one, disagree with all of this, and at length.</p>" * 30 + "</div>",
+    ],
+)
+def test_marked_elements_around_the_article_are_read(wrapped):
+    text = ["Title", *(f"Paragraph {i}, which is long enough, has commas, and goes on." for i in range(5))]
+    article = f"<h1>{text[0]}</h1>" + "".join(f"<p>{t}</p>" for t in text[1:])
+    page = "<body><nav><a>Home</a></nav>{}<footer>All, rights.</footer></body>"
+    assert main_text(page.format(wrapped.format(article))).split("\n\n") == text
+    widgets = "".join(f'<div class="elementor-widget elementor-widget-{"text-editor" if i else "heading"}"><p>{t}</p></div>' for i, t in enumerate(text))
+    assert main_text(page.format(widgets)).split("\n\n") == text
+
+
+def test_long_marked_parts_do_not_replace_a_short_article():
+    long = "<p>Someone else, who has much to say, says it here, again and again.</p>" * 40
+    for mark in "comments", "related", "cookie-notice":
+        assert main_text(f'<body><article><h1>A</h1><p>Short, but whole.</p></article><div class="{mark}">{long}</div></body>') == "A\n\nShort, but whole."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "plain text"), (4, "u", "<p>un<closed"), (5, "u", "<" * 5000), (1, "u", None), (6, "u", "<p>" * 3000 + "x")]
     found = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
