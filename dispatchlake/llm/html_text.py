@@ -40,6 +40,7 @@ COMMENT = re.compile(r"^comment(?!s?-(?:open|closed)$)", re.I)
 READERS = re.compile(r"(?:comments?|respond|disqus|replies)$", re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 HEADING = re.compile(r"/h[1-6]$")
+PROSE = re.compile(r"/(?:h[1-6]|p)$")
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 
@@ -177,32 +178,45 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def path_scores(blocks: list[Block]) -> list[float]:
-    """Fused score of each block: unlinked text per node of its path, times punctuation per
-    node, smoothed over the neighbours."""
+    """Score of each block by its path, smoothed over the neighbours."""
+    raw = _own_scores(blocks)
+    return [(raw[max(0, i - 1)] + 2 * r + raw[min(len(raw) - 1, i + 1)]) / 4 for i, r in enumerate(raw)]
+
+
+def _own_scores(blocks: list[Block]) -> list[float]:
+    """Fused score of each block: unlinked text per node of its path, times punctuation per node."""
     length, marks, nodes = defaultdict(float), defaultdict(float), defaultdict(int)
     for b in blocks:
         length[b.path] += max(0, len(b.text) - b.linked)
         marks[b.path] += len(PUNCTUATION.findall(b.text))
         nodes[b.path] += 1
-    raw = [length[b.path] / nodes[b.path] * (0.1 + marks[b.path] / nodes[b.path]) for b in blocks]
-    return [(raw[max(0, i - 1)] + 2 * r + raw[min(len(raw) - 1, i + 1)]) / 4 for i, r in enumerate(raw)]
+    return [length[b.path] / nodes[b.path] * (0.1 + marks[b.path] / nodes[b.path]) for b in blocks]
 
 
-def _whole_article(blocks: list[Block], element: int) -> int:
-    """The article around the element with the running text: the ``article`` or ``main`` it lies
-    in, or else the outermost element that adds only headings."""
+def _whole_article(blocks: list[Block], element: int, scores: list[float], threshold: float) -> list[Block]:
+    """The blocks of the article around the element with most running text: those of the
+    ``article`` or ``main`` it lies in, or else of the outermost element that adds running text
+    or only headings. Links that such an element adds outside paragraphs and headings are menus."""
     inside = next(b for b in blocks if element in b.elements)
     depth = inside.elements.index(element) + 1
     tags = inside.path.split("/")[:depth]
     for marked in ("article", "main"):
         if marked in tags:
-            return inside.elements[depth - 1 - tags[::-1].index(marked)]
+            element = inside.elements[depth - 1 - tags[::-1].index(marked)]
+            return [b for b in blocks if element in b.elements]
+    core = element
+    own = _own_scores(blocks)
     for parent in reversed(inside.elements[: depth - 1]):
-        added = [b for b in blocks if parent in b.elements and element not in b.elements]
-        if not all(HEADING.search(b.path) for b in added):
-            break
-        element = parent
-    return element
+        added = [(b, score, alone) for b, score, alone in zip(blocks, scores, own) if parent in b.elements and element not in b.elements]
+        # The score of a short paragraph right beside the text column rests on its neighbours.
+        running = any(
+            2 * b.linked < len(b.text)
+            and (alone >= threshold or score >= threshold and PUNCTUATION.search(b.text) and parent in b.elements[-2 if b.path.endswith("/p") else -1 :])
+            for b, score, alone in added
+        )
+        if running or all(HEADING.search(b.path) for b, *_ in added):
+            element = parent
+    return [b for b in blocks if core in b.elements or element in b.elements and (2 * b.linked < len(b.text) or PROSE.search(b.path))]
 
 
 def main_text(html: str | None) -> str:
@@ -225,8 +239,8 @@ def main_text(html: str | None) -> str:
         parent = next(b.elements[:-1] for b in blocks if article in b.elements)
         article = parent[-1] if parent else None
     if article is not None:
-        article = _whole_article(blocks, article)
-    return "\n\n".join(b.text for b in blocks if article is None or article in b.elements)
+        blocks = _whole_article(blocks, article, scores, threshold)
+    return "\n\n".join(b.text for b in blocks)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

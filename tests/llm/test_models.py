@@ -139,6 +139,16 @@ def test_long_marked_parts_do_not_replace_a_short_article():
         assert main_text(f'<body><article><h1>A</h1><p>Short, but whole.</p></article><div class="{mark}">{long}</div></body>') == "A\n\nShort, but whole."
 
 
+def test_paragraphs_around_the_text_column_belong_to_the_article():
+    text = [f"Paragraph {i}, which is long enough, has commas, and goes on; it tells the story, piece by piece, to its end." for i in range(12)]
+    column = "".join(f"<p>{t}</p>" for t in text)
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul>'
+    page = f'<body><div>{menu}</div><div class="story"><h1>Title</h1><p>A short intro, first.</p><div class="text">{column}</div><p>The end, at last.</p></div><div>Company 2020</div></body>'
+    assert main_text(page).split("\n\n") == ["Title", "A short intro, first.", *text, "The end, at last."]
+    sections = f'<body><div>{menu}</div><div class="story"><div>{column}</div><div><p>A second section, which is short.</p></div></div><div>Company 2020</div></body>'
+    assert main_text(sections).split("\n\n") == [*text, "A second section, which is short."]
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "plain text"), (4, "u", "<p>un<closed"), (5, "u", "<" * 5000), (1, "u", None), (6, "u", "<p>" * 3000 + "x")]
     found = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
