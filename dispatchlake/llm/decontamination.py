@@ -43,13 +43,16 @@ def best_match(item: list[str], words: list[str]) -> tuple[int, int]:
 
 
 class PassageFinder:
-    """Finds the items of a benchmark in texts. Items without words are never found."""
-
-    def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY):
-        self.items = {i: plain_words(text) for i, text in items}
-        self.budgets = {i: int(len(words) * (1 - similarity) + 1e-9) for i, words in self.items.items()}
+    """Finds the items of a benchmark, (id, text) each, in texts. Several items may share an id
+    or have none. Items without words are never found."""
+
+    def __init__(self, items: list[tuple[int | None, str]], similarity: float = SIMILARITY):
+        self.ids = [item_id for item_id, _ in items]
+        self.items = [plain_words(text) for _, text in items]
+        self.budgets = [int(len(words) * (1 - similarity) + 1e-9) for words in self.items]
+        # Places in the items: (position of the item in the list, first word, end).
         pieces: dict[str, list[tuple[int, int, int]]] = {}
-        for i, words in self.items.items():
+        for i, words in enumerate(self.items):
             count = self.budgets[i] + 1
             cuts = [len(words) * k // count for k in range(count + 1)]
             for a, b in zip(cuts, cuts[1:]):
@@ -61,8 +64,8 @@ class PassageFinder:
         if pieces:
             self.automaton.make_automaton()
 
-    def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """(item, edits, first word, last word) of the best passage of each leaked item."""
+    def find(self, text: str | None) -> list[tuple[int | None, int, int, int]]:
+        """(item's id, edits, first word, last word) of the best passage of each leaked item."""
         words = plain_words(text)
         if not words or not len(self.automaton):
             return []
@@ -88,14 +91,14 @@ class PassageFinder:
             if edits <= self.budgets[item]:
                 reach = words[max(0, last + 1 - len(pattern) - edits) : last + 1]
                 back = best_match(pattern[::-1], reach[::-1])[1]
-                found.append((item, edits, last - back, last))
+                found.append((self.ids[item], edits, last - back, last))
         return found
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     """The items in blocks of bounded size, fetched from Spark one partition at a time."""
     block, size = [], 0
-    for r in benchmark.filter(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").toLocalIterator():
+    for r in benchmark.filter(F.col("text").isNotNull()).select("item_id", "text").toLocalIterator():
         block.append((r["item_id"], r["text"]))
         size += len(r["text"])
         if size >= block_chars:
@@ -110,15 +113,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
 
     Letter case and ASCII punctuation are ignored. ``similarity`` is the share of an item's
     words that may not be edited. Null and blank texts match nothing; repeated items and rows
-    are reported each. The documents are scanned once per ``block_chars`` of benchmark text.
+    are reported each, also items that share an item_id or have none. The documents are scanned once per ``block_chars`` of benchmark text.
     """
 
-    def search(items: list[tuple[int, str]]):
+    def search(items: list[tuple[int | None, str]]):
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             finder = PassageFinder(items, similarity)
             for batch in batches:
                 rows = [(d, *hit) for d, text in zip(batch["doc_id"], batch["text"]) for hit in finder.find(text)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "first_word", "last_word"]).astype({"doc_id": "Int64"})
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "first_word", "last_word"]).astype({"doc_id": "Int64", "item_id": "Int64"})
 
         return docs.select("doc_id", "text").mapInPandas(scan, MATCH_SCHEMA)
 
@@ -132,7 +135,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """``docs`` without those that hold a benchmark item. Rows without a doc_id stay only if
     their text holds none."""
 
-    def clean(items: list[tuple[int, str]]):
+    def clean(items: list[tuple[int | None, str]]):
         def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             finder = PassageFinder(items, similarity)
             for texts in batches:

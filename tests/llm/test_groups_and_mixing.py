@@ -137,3 +137,11 @@ def test_edited_passages_are_found(spark, odd_docs):
     assert benchmark_passages(docs, benchmark.filter("false")).count() == 0
     # Items searched for in several blocks are all found.
     assert benchmark_passages(docs, benchmark, block_chars=1).count() == 2
+
+
+def test_items_that_share_an_id_or_have_none_are_found(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(15)) for name in "abc"]
+    docs = spark.createDataFrame([*enumerate(texts), (3, "something else")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(0, texts[0]), (0, texts[1]), (None, texts[2])], "item_id bigint, text string").coalesce(1)
+    assert {(r.doc_id, r.item_id) for r in benchmark_passages(docs, benchmark).collect()} == {(0, 0), (1, 0), (2, None)}
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [3]
