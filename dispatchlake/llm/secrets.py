@@ -1,12 +1,12 @@
 """Secrets in texts, judged by how their values are spread over the corpus.
 
 Three base patterns (assigned values, access keys, long hexadecimal strings) always count.
-Further candidates, long mixed tokens, count only if they look live: their value has one
-owner. A value that many owners share was copied from documentation or a library. The
+Further candidates, long mixed tokens, count only if they look live. A value that many owners
+share in many repositories was copied from documentation or a library; one that few owners
+hold, however often, or that one repository takes to many owners, may be a real key. The
 document's source is its owner; its doc_id is the repository.
 
-Everything runs as DataFrame expressions. Only hashes of candidate values are shuffled,
-summed per value and owner first.
+Everything runs as DataFrame expressions. Only hashes of candidate values are shuffled.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ BASE_PATTERNS = (
 # Whole tokens of 20 and more characters with a digit, an upper-case and a lower-case letter.
 TOKEN_PATTERN = (
     "token",
-    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[A-Z0-9+/_-]{0,64}[a-z])(?=[a-z0-9+/_-]{0,64}[A-Z])[A-Za-z0-9+/_-]{20,}",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{20,}",
     0,
     20,
 )
 KINDS = [kind for kind, *_ in (*BASE_PATTERNS, TOKEN_PATTERN)]
-# A value with more owners than this is a copied example.
-LIVE_OWNERS = 1
+# A value with more owners and more repositories than these is a copied example.
+LIVE_OWNERS, LIVE_REPOSITORIES = 3, 3
 MASK = "[secret]"
 
 
@@ -68,21 +68,22 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def live_values(candidates: DataFrame, live_owners: int = LIVE_OWNERS) -> DataFrame:
+def live_values(candidates: DataFrame, live_owners: int = LIVE_OWNERS, live_repositories: int = LIVE_REPOSITORIES) -> DataFrame:
     """(value, repositories, owners, live) per value hash of ``candidates`` (value, doc_id, source).
 
-    Counted per (value, owner) first, so a value that a third of all documents share is
-    summed in pieces. A null owner counts as one owner.
+    Both are counted as distinct values, so a value that a third of all documents share is
+    counted in pieces. All null owners count as one owner, and null repositories as one.
     """
-    owned = candidates.groupBy("value", "source").agg(F.count_distinct("doc_id").alias("repositories"))
-    spread = owned.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
-    return spread.withColumn("live", F.col("owners") <= live_owners)
+    spread = candidates.groupBy("value").agg(
+        F.count_distinct(F.struct("doc_id")).alias("repositories"), F.count_distinct(F.struct("source")).alias("owners")
+    )
+    return spread.withColumn("live", (F.col("owners") <= live_owners) | (F.col("repositories") <= live_repositories))
 
 
 def find_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS) -> DataFrame:
     """One row per document: doc_id, text_hash, ``base`` and ``spans`` (arrays of start, rank of
     the kind, end and value hash, in order), and n_live and n_copied, the number of spans
-    whose value has few or many owners.
+    whose value looks live or copied.
 
     ``spans`` holds the base spans and those mixed tokens that look live and do not overlap
     a base span. A null text is empty. Repeated rows are returned each and count once as an

@@ -123,6 +123,16 @@ def test_a_value_of_many_owners_is_a_copied_example(spark):
     assert found[9].spans == "token:4:24" and found[9].n_live == 1
 
 
+def test_a_key_in_few_sources_or_one_document_is_live(spark):
+    # Invented tokens: one in two sources, one in many documents of one source, one in a document
+    # that many sources hold, and one whose first digit and capital come late.
+    two, often, mirrored, late = "Qx7Lm2Zp9Rt4Vw8Kd1Ns", "Hj5Gf3Ds6Aq1We9Rt2Yu", "Bn4Vc8Xz2Lk6Jh1Gf9Ds", "q" * 90 + "7K"
+    rows = [(i, f"use {two} here", f"s{i}") for i in range(2)] + [(10 + i, f"use {often} here", "s0") for i in range(9)]
+    rows += [(30, f"use {mirrored} here", f"s{i}") for i in range(9)] + [(40, f"use {late} here", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert {r.text for r in mask_secrets(docs).collect()} == {"use [secret] here"}
+
+
 def test_empty_tables(odd_docs):
     none = odd_docs.filter("false")
     for operator in near_duplicate_groups, secret_report, scan_licences, mask_secrets, lambda d: text_statistics(d, "doc_id"):
