@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of one folder, with production settings.
 
 Each function takes (spark, data_dir), where data_dir holds ``documents``, ``pages``,
-``labels`` and ``benchmark`` as Parquet, works on whole tables and returns every row.
+``labels``, ``benchmark``, ``embeddings`` and ``conversations`` as Parquet, works on whole tables and returns every row.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlake.llm.decontamination import benchmark_passages
+from dispatchlake.llm.embeddings import near_duplicate_vectors
 from dispatchlake.llm.html_text import extract_main_text
 from dispatchlake.llm.language import identify_languages
 from dispatchlake.llm.licenses import scan_licences
@@ -82,3 +83,8 @@ def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(table(spark, data_dir, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of links and near-duplicate group of every embedding vector."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
