@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dispatchlake.llm.staging import staged
 
@@ -35,31 +36,49 @@ LIVE_OWNERS, LIVE_REPOSITORIES = 3, 3
 MASK = "[secret]"
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Array of (start, rank of the kind, end, hash of the value) for the leftmost, not
-    overlapping matches; code points from 0, end exclusive.
+# What is read of a match before its place is known: lengths of the text before it and of the
+# match in code points, and its value's hash and length.
+MATCH = "array<struct<rank:int,gap:int,length:int,value:bigint,size:int>>"
+# A text is masked in pieces of this many characters.
+PIECE = 4_096
 
-    The gaps between matches and the matches themselves alternate, so running sums of their
-    lengths give the positions.
-    """
-    rank = KINDS.index(kind)
+
+def _matches(text: Column, rank: int, pattern: str, group: int) -> Column:
+    """The leftmost, not overlapping matches of a pattern in order."""
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,value:bigint>>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    read = F.transform(
+        parts,
+        lambda p: F.struct(
+            F.lit(rank).alias("rank"), F.char_length(p["gap"]).alias("gap"), F.char_length(p["match"]).alias("length"),
+            F.xxhash64(p["value"]).alias("value"), F.char_length(p["value"]).alias("size"),
+        ),
+    )
+    return F.when(text.rlike(pattern), read).otherwise(F.array().cast(MATCH))
+
 
-    def add(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.xxhash64(part["value"]).alias("value"))
-        found = F.when(F.char_length(part["value"]) >= least, F.concat(acc["found"], F.array(span))).otherwise(acc["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+def _placed(scanned: DataFrame) -> DataFrame:
+    """One row per candidate: row, doc_id, source, rank of the kind, start, end and value hash.
 
-    # Most texts hold no match and skip the walk.
-    return F.when(text.rlike(pattern), F.aggregate(parts, state, add, lambda acc: acc["found"])).otherwise(none)
+    Lengths are summed up over rows, not in an array, so a text with very many matches takes
+    time in proportion to them. Tokens that overlap a base span are left out.
+    """
+    in_order = Window.partitionBy("row", "rank").orderBy("pos")
+    found = scanned.select("row", "doc_id", "source", F.posexplode("matches").alias("pos", "m")).select("row", "doc_id", "source", "pos", "m.*")
+    least = F.element_at(F.array(*(F.lit(p[3]) for p in (*BASE_PATTERNS, TOKEN_PATTERN))), F.col("rank") + 1)
+    spans = (
+        found.withColumn("end", F.sum(F.col("gap") + F.coalesce("length", F.lit(0))).over(in_order).cast("int"))
+        .filter(F.col("size") >= least)
+        .select("row", "doc_id", "source", "rank", (F.col("end") - F.col("length")).alias("start"), "end", "value")
+    )
+    is_base = F.col("rank") < len(BASE_PATTERNS)
+    ends_after = F.max(F.when(is_base, F.col("end"))).over(Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    next_start = F.min(F.when(is_base, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0))
+    overlaps = F.coalesce(ends_after > F.col("start"), F.lit(False)) | F.coalesce(next_start < F.col("end"), F.lit(False))
+    return spans.withColumn("overlaps", overlaps).filter(is_base | ~F.col("overlaps")).drop("overlaps")
 
 
 def _listed(spans: Column) -> Column:
@@ -80,47 +99,62 @@ def live_values(candidates: DataFrame, live_owners: int = LIVE_OWNERS, live_repo
     return spread.withColumn("live", (F.col("owners") <= live_owners) | (F.col("repositories") <= live_repositories))
 
 
-def find_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS) -> DataFrame:
-    """One row per document: doc_id, text_hash, ``base`` and ``spans`` (arrays of start, rank of
-    the kind, end and value hash, in order), and n_live and n_copied, the number of spans
-    whose value looks live or copied.
+def find_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with a number (row, doc_id, text_hash), and the values found in them
+    (row, doc_id, text_hash, rank of the kind, start, end, live, secret).
 
-    ``spans`` holds the base spans and those mixed tokens that look live and do not overlap
-    a base span. A null text is empty. Repeated rows are returned each and count once as an
-    owner's.
+    Places are code points from 0, the end exclusive. ``secret`` holds for the base spans and
+    for those mixed tokens that look live and do not overlap a base span. A null text is empty.
+    Repeated rows are found each and count once as an owner's.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.sort_array(F.concat(*[_spans(text, *p) for p in BASE_PATTERNS]))
+    matches = F.flatten(F.array(*(_matches(text, rank, p[1], p[2]) for rank, p in enumerate((*BASE_PATTERNS, TOKEN_PATTERN)))))
     scanned = staged(
-        docs.select(
-            "doc_id", "source", F.xxhash64(text).alias("text_hash"), base.alias("base"), _spans(text, *TOKEN_PATTERN).alias("tokens")
-        ).withColumn("row", F.monotonically_increasing_id()),
+        docs.select("doc_id", "source", F.xxhash64(text).alias("text_hash"), matches.alias("matches")).withColumn("row", F.monotonically_increasing_id()),
         "secret-candidates",
     )
-    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    candidates = staged(
-        scanned.select("row", "doc_id", "source", F.explode(F.concat("base", apart)).alias("span")).withColumn("value", F.col("span.value")),
-        "secret-values",
-    )
+    rows = scanned.select("row", "doc_id", "text_hash")
+    candidates = staged(_placed(scanned), "secret-values")
     verdicts = staged(live_values(candidates, live_owners), "secret-verdicts")
-    judged = candidates.join(verdicts, "value").groupBy("row").agg(
-        F.sort_array(F.collect_list(F.when((F.col("span.rank") < len(BASE_PATTERNS)) | F.col("live"), F.col("span")))).alias("spans"),
+    found = candidates.join(verdicts, "value").select(
+        "row", "rank", "start", "end", "live", ((F.col("rank") < len(BASE_PATTERNS)) | F.col("live")).alias("secret")
+    )
+    return rows, found
+
+
+def secret_report(docs: DataFrame, live_owners: int = LIVE_OWNERS) -> DataFrame:
+    """Per document the number of base spans of each kind, a digest of them, and all spans as text."""
+    rows, found = find_secrets(docs, live_owners)
+    span, is_base = F.struct("start", "rank", "end"), F.col("rank") < len(BASE_PATTERNS)
+    judged = found.groupBy("row").agg(
+        *(F.count_if(F.col("rank") == rank).alias(f"n_{kind}") for rank, (kind, *_) in enumerate(BASE_PATTERNS)),
+        F.sort_array(F.collect_list(F.when(is_base, span))).alias("base"),
+        F.sort_array(F.collect_list(F.when(F.col("secret"), span))).alias("spans"),
         F.count_if("live").alias("n_live"),
         F.count_if(~F.col("live")).alias("n_copied"),
     )
-    none = F.col("base")
-    return scanned.join(judged, "row", "left").select(
-        "doc_id", "text_hash", "base", F.coalesce("spans", none).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
+    count = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return rows.join(judged, "row", "left").select(
+        "doc_id", *(count(f"n_{kind}") for kind, *_ in BASE_PATTERNS), F.sha2(F.coalesce(_listed(F.col("base")), F.lit("")), 256).alias("base_sha256"),
+        F.coalesce(_listed(F.col("spans")), F.lit("")).alias("spans"), count("n_live"), count("n_copied"),
     )
 
 
-def secret_report(docs: DataFrame, live_owners: int = LIVE_OWNERS) -> DataFrame:
-    """Per document the number of base spans of each kind, a digest of them, and all spans as text."""
-    found = find_secrets(docs, live_owners)
-    ranks = F.transform("base", lambda s: s["rank"])
-    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("bigint").alias(f"n_{kind}") for rank, (kind, *_) in enumerate(BASE_PATTERNS)]
-    return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), "n_live", "n_copied")
+def _masked_pieces(found: DataFrame) -> DataFrame:
+    """(row, pieces): for each piece of a text that secrets touch, the parts of it to cut out, in
+    order, and whether a mask takes their place. Overlapping secrets share one mask."""
+    before = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("end").over(before), F.lit(0))
+    cuts = found.filter("secret").select("row", F.greatest("start", covered).alias("start"), "end", (F.col("start") >= covered).alias("masked")).filter("start < end")
+    touched = F.sequence(F.floor(F.col("start") / PIECE).cast("int"), F.floor((F.col("end") - 1) / PIECE).cast("int"))
+    local = cuts.withColumn("piece", F.explode(touched)).withColumn("offset", F.col("piece") * PIECE)
+    cut = F.struct(
+        F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("start"),
+        F.least(F.col("end") - F.col("offset"), F.lit(PIECE)).alias("end"),
+        (F.col("masked") & (F.col("start") >= F.col("offset"))).alias("masked"),
+    )
+    by_piece = local.groupBy("row", "piece").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+    return by_piece.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("piece", "cuts"))).alias("pieces"))
 
 
 def mask_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS, mask: str = MASK) -> DataFrame:
@@ -128,17 +162,21 @@ def mask_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS, mask: str = MA
 
     Overlapping secrets share one mask. Texts without secrets, null ones too, stay as they are.
     """
-    found = find_secrets(docs, live_owners).filter(F.size("spans") > 0)
-    spans = staged(found.select("doc_id", "text_hash", "spans").dropDuplicates(["doc_id", "text_hash"]), "secret-spans")
+    rows, found = find_secrets(docs, live_owners)
+    touched = rows.join(_masked_pieces(found), "row").dropDuplicates(["doc_id", "text_hash"])
+    pieces = staged(touched.select("doc_id", "text_hash", "pieces"), "secret-pieces")
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    joined = packed.join(spans, packed.row.doc_id.eqNullSafe(spans.doc_id) & (packed.text_hash == spans.text_hash), "left")
+    joined = packed.join(pieces, packed.row.doc_id.eqNullSafe(pieces.doc_id) & (packed.text_hash == pieces.text_hash), "left")
     text = F.col("row.text")
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def add(acc: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= acc["at"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)))
-        parts = F.concat(acc["parts"], F.coalesce(gap, F.array().cast("array<string>")))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def without(piece: Column, cuts: Column) -> Column:
+        def cut(done: Column, c: Column) -> Column:
+            kept = F.substring(piece, done["at"] + 1, c["start"] - done["at"])
+            return F.struct(c["end"].alias("at"), F.concat(done["out"], kept, F.when(c["masked"], mask).otherwise("")).alias("out"))
+
+        rest = lambda done: F.concat(done["out"], F.substring(piece, done["at"] + 1, F.lit(PIECE)))
+        return F.aggregate(cuts, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)
 
-    masked = F.aggregate("spans", state, add, lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.char_length(text))))
-    return joined.select(*[F.coalesce(masked, text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    in_pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    masked = F.array_join(F.transform(in_pieces, lambda piece, k: F.coalesce(without(piece, F.try_element_at("pieces", k)), piece)), "")
+    return joined.select(*[F.when(F.col("pieces").isNotNull(), masked).otherwise(text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

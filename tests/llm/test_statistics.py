@@ -137,3 +137,15 @@ def test_empty_tables(odd_docs):
     none = odd_docs.filter("false")
     for operator in near_duplicate_groups, secret_report, scan_licences, mask_secrets, lambda d: text_statistics(d, "doc_id"):
         assert operator(none).count() == 0
+
+
+def test_long_checksum_list(spark):
+    """Made-up checksums; time must grow with the text, not with its square."""
+    lines = [f"{hashlib.sha256(str(k).encode()).hexdigest()}  file-{k}.tar" for k in range(20_000)]
+    lines[7] += " password=Hunter2abcXYZdef0123456789 \U0001f600"
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text, "s"), (2, "abc", "s")], "doc_id int, text string, source string")
+    by_row(docs, secret_report(docs).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256"), plain_secrets)
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    expected = re.sub(r"[0-9a-f]{24,}|password=\w+", "[secret]", text)
+    assert masked == {1: expected, 2: "abc"}
