@@ -11,7 +11,7 @@ beside the article are left out, unless they hold the running text themselves.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -20,7 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
+# A quote opens a value only right after an equals sign. Nothing here is ever read twice.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>|[^<]+|<",
+    re.S,
+)
 SKIPPED = frozenset("script style noscript template iframe svg canvas object select option button textarea datalist title head nav footer aside dialog".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,17 +44,57 @@ BESIDE = re.compile(
 COMMENT = re.compile(r"^comment(?!s?-(?:open|closed)$)", re.I)
 READERS = re.compile(r"(?:comments?|respond|disqus|replies)$", re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
-HEADING = re.compile(r"/h[1-6]$")
-PROSE = re.compile(r"/(?:h[1-6]|p)$")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 
+class Elements:
+    """The block elements of a page in order: tag, parent, and the path of tags as a number.
+    Element 0 is the page."""
+
+    def __init__(self) -> None:
+        self.tag, self.parent, self.path = [""], [0], [0]
+        self._paths: dict[tuple[int, str], int] = {}
+        self.last: list[int] = []
+
+    def add(self, tag: str, parent: int) -> int:
+        self.tag.append(tag)
+        self.parent.append(parent)
+        self.path.append(self._paths.setdefault((self.path[parent], tag), len(self._paths) + 1))
+        return len(self.tag) - 1
+
+    def close(self) -> None:
+        """Note the last element inside each one. Those inside have higher numbers."""
+        self.last = list(range(len(self.tag)))
+        for e in range(len(self.tag) - 1, 0, -1):
+            self.last[self.parent[e]] = max(self.last[self.parent[e]], self.last[e])
+
+    def holds(self, element: int, inner: int) -> bool:
+        return element <= inner <= self.last[element]
+
+    def up(self, element: int) -> Iterator[int]:
+        """The element and those around it, innermost first, without the page."""
+        while element:
+            yield element
+            element = self.parent[element]
+
+    def around(self, blocks: list[Block]) -> set[int]:
+        """All elements around the blocks."""
+        found: set[int] = set()
+        for b in blocks:
+            for e in self.up(b.element):
+                if e in found:
+                    break
+                found.add(e)
+        return found
+
+
 @dataclass
 class Block:
-    """A run of text between block tags: the elements around it, its path, text and linked text."""
+    """A run of text between block tags: its innermost element, path, text and linked text."""
 
-    elements: tuple[int, ...]
-    path: str
+    element: int
+    path: int
     text: str
     linked: int
 
@@ -63,9 +108,9 @@ class Part:
     marks: frozenset[str]
 
 
-def _is_skipped(tag: str, attributes: list[tuple[str, str]], inside: list[str]) -> bool:
+def _is_skipped(tag: str, attributes: list[tuple[str, str]], inside: Counter[str]) -> bool:
     """Whether an element never holds text of the article: hidden, a form's control, a menu."""
-    if tag in SKIPPED or tag == "header" and "article" not in inside and "main" not in inside or tag == "label" and "form" in inside:
+    if tag in SKIPPED or tag == "header" and not inside["article"] and not inside["main"] or tag == "label" and inside["form"]:
         return True
     return any(
         name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value)
@@ -74,107 +119,130 @@ def _is_skipped(tag: str, attributes: list[tuple[str, str]], inside: list[str])
 
 
 def _marks(tag: str, attributes: list[tuple[str, str]]) -> set[str]:
-    """The names in class, id and role that mark a part beside the article, each up to the word that says so."""
+    """The names in class, id and role that mark a part beside the article, each up to the word that
+    says so. A form is such a part by its tag."""
     if tag in ("html", "body", "main"):
         return set()
+    if tag == "form":
+        return {tag}
     words = COMMENT if tag == "article" else BESIDE
     names = [n for name, value in attributes if name in ("class", "id", "role") for n in value.lower().split()]
     return {n[: m.end()] for n in names for m in words.finditer(n)}
 
 
-def _page_parts(html: str) -> list[tuple[tuple[int, ...], str, list[Part]]]:
-    """The elements around each text block of the page, its path and its parts, in order."""
-    # Open elements: (tag, number, skipped, marks of it and the elements around it).
-    stack: list[tuple[str, int, bool, frozenset[str]]] = []
-    blocks, parts, numbered = [], [], 0
+def _page_parts(html: str) -> tuple[Elements, list[tuple[int, list[Part]]]]:
+    """The page's elements, and for each text block in order its innermost element and its parts."""
+    # Open tags: (tag, block element, skipped, marks of it and the elements around it).
+    stack: list[tuple[str, int, bool, frozenset[str]]] = [("", 0, False, frozenset())]
+    elements, blocks, parts, inside = Elements(), [], [], Counter()
 
     def close_block() -> None:
         if any(not p.text.isspace() for p in parts):
-            around = [e for e in stack if e[0] not in INLINE]
-            blocks.append((tuple(e[1] for e in around), "/".join(e[0] for e in around), parts.copy()))
+            blocks.append((stack[-1][1], parts.copy()))
         parts.clear()
 
-    at = 0
-    while m := TOKEN.match(html, at):
-        at = m.end()
-        tag = (m[2] or "").lower()
-        marks = stack[-1][3] if stack else frozenset()
+    def close_from(k: int) -> None:
+        inside.subtract(e[0] for e in stack[k:])
+        del stack[k:]
+
+    at, last_tag = 0, html.rfind(">")
+    while at < len(html):
+        if at > last_tag:
+            # No tag ends here any more, so the rest is text up to an open comment.
+            if not stack[-1][2]:
+                parts.append(Part(html[at:].split("<!--")[0], any(e[0] == "a" for e in stack[-4:]), stack[-1][3]))
+            break
+        m = TOKEN.match(html, at)
+        at, tag = m.end(), (m[2] or "").lower()
         if not tag:
-            if not m[0].startswith(("<!", "<?")) and not (stack and stack[-1][2]):
-                parts.append(Part(m[0], any(e[0] == "a" for e in stack[-4:]), marks))
+            if not m[0].startswith(("<!", "<?")) and not stack[-1][2]:
+                parts.append(Part(m[0], any(e[0] == "a" for e in stack[-4:]), stack[-1][3]))
             continue
         if tag not in INLINE:
             close_block()
         elif tag == "br":
             parts.append(Part(" ", False, frozenset()))
         if m[1]:
-            if any(e[0] == tag for e in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if inside[tag] > 0:
+                close_from(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         # A new block element ends what it cannot stand in.
         closed = ("p",) if tag in ENDS_PARAGRAPH else SAME_LEVEL.get(tag, ())
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] in closed:
-                del stack[k:]
-            elif stack[k][0] in INLINE:
-                continue
-            break
+        if any(inside[c] > 0 for c in closed):
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k][0] in closed:
+                    close_from(k)
+                elif stack[k][0] in INLINE:
+                    continue
+                break
         if tag in VOID or m[3].endswith("/") and tag not in ENDS_PARAGRAPH:
             continue
-        numbered += 1
         attributes = [(name.lower(), value.strip("\"'")) for name, value in ATTRIBUTE.findall(m[3])]
-        skipped = bool(stack) and stack[-1][2] or _is_skipped(tag, attributes, [e[0] for e in stack])
-        marks = stack[-1][3] if stack else frozenset()
-        stack.append((tag, numbered, skipped, marks | _marks(tag, attributes) if attributes else marks))
+        _, around, skipped, marks = stack[-1]
+        skipped = skipped or _is_skipped(tag, attributes, inside)
+        element = around if tag in INLINE else elements.add(tag, around)
+        stack.append((tag, element, skipped, marks | _marks(tag, attributes) if attributes or tag == "form" else marks))
+        inside[tag] += 1
         if tag in RAW:
             end = re.compile(rf"</{tag}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
     close_block()
-    return blocks
+    elements.close()
+    return elements, blocks
 
 
-def _joined(elements: tuple[int, ...], path: str, parts: list[Part]) -> Block:
+def _joined(elements: Elements, element: int, parts: list[Part]) -> Block:
     text = " ".join(unescape("".join(p.text for p in parts)).split())
-    return Block(elements, path, text, sum(len(p.text) for p in parts if p.linked))
+    return Block(element, elements.path[element], text, sum(len(p.text) for p in parts if p.linked))
 
 
-def _layout_marks(page: list[tuple[tuple[int, ...], str, list[Part]]]) -> set[str]:
+def _layout_marks(elements: Elements, page: list[tuple[int, list[Part]]]) -> set[str]:
     """The marks that do not tell what lies beside the article here, because the elements with
     them hold the page's running text."""
-    around = [frozenset.intersection(*(p.marks for p in parts if not p.text.isspace())) for *_, parts in page]
-    marks = sorted(frozenset().union(*around), key=lambda mark: (bool(READERS.search(mark)), min(i for i, m in enumerate(around) if mark in m), mark))
+    around = [frozenset.intersection(*(p.marks for p in parts if not p.text.isspace())) for _, parts in page]
+    seen: dict[str, int] = {}
+    for i, found in enumerate(around):
+        for mark in found:
+            seen.setdefault(mark, i)
+    marks = sorted(seen, key=lambda mark: (bool(READERS.search(mark)), seen[mark], mark))
     if not marks:
         return set()
-    blocks = [_joined(*b) for b in page]
+    blocks = [_joined(elements, *b) for b in page]
     scores = path_scores(blocks)
     threshold = sum(scores) / len(scores) * 0.2
     running = [(b, m, len(b.text) - min(b.linked, len(b.text))) for b, m, score in zip(blocks, around, scores) if score >= threshold]
-    layout: set[str] = set()
+    # What readers wrote does not count against the article, however long it is.
+    written = [r for r in running if not any(READERS.search(m) for m in r[1])]
+    held: dict[str, int] = defaultdict(int)
+    for _, found, size in running:
+        for mark in found:
+            held[mark] += size
+    layout, total = set(), sum(r[2] for r in written)
     for mark in marks:
         readers = bool(READERS.search(mark))
-        # What readers wrote does not count against the article, however long it is.
-        own = [r for r in running if readers or not any(READERS.search(m) for m in r[1])]
+        own = running if readers else written
+        if 2 * held[mark] <= total:
+            continue
         inside, outside = [r for r in own if mark in r[1]], [r for r in own if r[1] <= layout]
         size, rest = sum(r[2] for r in inside), sum(r[2] for r in outside)
         if 2 * size <= sum(r[2] for r in own) or readers and rest:
             continue
         # Another article on the page, or much text and no title in here: the mark is right.
-        holders = {e for b, *_ in inside for e in b.elements}
-        apart = any(e not in holders and tag in ("article", "main") for b, *_ in outside for e, tag in zip(b.elements, b.path.split("/")))
-        titled = any(mark in m and b.path.endswith("/h1") for b, m in zip(blocks, around))
+        others = elements.around([r[0] for r in outside]) - elements.around([r[0] for r in inside])
+        apart = any(elements.tag[e] in ("article", "main") for e in others)
+        titled = any(mark in m and elements.tag[b.element] == "h1" for b, m in zip(blocks, around))
         if not apart and size >= (0.5 if titled else 0.9) * (size + rest):
             layout.add(mark)
     return layout
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The page's text blocks in order, without the parts that tags or attributes mark as
-    lying beside the article."""
-    page = _page_parts(html)
-    layout = _layout_marks(page)
-    blocks = [_joined(elements, path, [p for p in parts if p.marks <= layout]) for elements, path, parts in page]
-    return [b for b in blocks if b.text]
+def text_blocks(html: str) -> tuple[Elements, list[Block]]:
+    """The page's elements and its text blocks in order, without the parts that tags or attributes
+    mark as lying beside the article."""
+    elements, page = _page_parts(html)
+    layout = _layout_marks(elements, page)
+    blocks = [_joined(elements, element, [p for p in parts if p.marks <= layout]) for element, parts in page]
+    return elements, [b for b in blocks if b.text]
 
 
 def path_scores(blocks: list[Block]) -> list[float]:
@@ -193,53 +261,65 @@ def _own_scores(blocks: list[Block]) -> list[float]:
     return [length[b.path] / nodes[b.path] * (0.1 + marks[b.path] / nodes[b.path]) for b in blocks]
 
 
-def _whole_article(blocks: list[Block], element: int, scores: list[float], threshold: float) -> list[Block]:
+def _whole_article(elements: Elements, blocks: list[Block], element: int, scores: list[float], threshold: float) -> list[Block]:
     """The blocks of the article around the element with most running text: those of the
     ``article`` or ``main`` it lies in, or else of the outermost element that adds running text
     or only headings. Links that such an element adds outside paragraphs and headings are menus."""
-    inside = next(b for b in blocks if element in b.elements)
-    depth = inside.elements.index(element) + 1
-    tags = inside.path.split("/")[:depth]
     for marked in ("article", "main"):
-        if marked in tags:
-            element = inside.elements[depth - 1 - tags[::-1].index(marked)]
-            return [b for b in blocks if element in b.elements]
-    core = element
-    own = _own_scores(blocks)
-    for parent in reversed(inside.elements[: depth - 1]):
-        added = [(b, score, alone) for b, score, alone in zip(blocks, scores, own) if parent in b.elements and element not in b.elements]
-        # The score of a short paragraph right beside the text column rests on its neighbours.
-        running = any(
-            2 * b.linked < len(b.text)
-            and (alone >= threshold or score >= threshold and PUNCTUATION.search(b.text) and parent in b.elements[-2 if b.path.endswith("/p") else -1 :])
-            for b, score, alone in added
-        )
-        if running or all(HEADING.search(b.path) for b, *_ in added):
-            element = parent
-    return [b for b in blocks if core in b.elements or element in b.elements and (2 * b.linked < len(b.text) or PROSE.search(b.path))]
+        for e in elements.up(element):
+            if elements.tag[e] == marked:
+                return [b for b in blocks if elements.holds(e, b.element)]
+    core, own = element, _own_scores(blocks)
+    held = [i for i, b in enumerate(blocks) if elements.holds(core, b.element)]
+    first, end, headings = held[0], held[-1] + 1, True
+    for parent in elements.up(elements.parent[core]):
+        # The blocks of an element follow each other, so each one is looked at once.
+        added = []
+        while first and elements.holds(parent, blocks[first - 1].element):
+            first -= 1
+            added.append(first)
+        while end < len(blocks) and elements.holds(parent, blocks[end].element):
+            added.append(end)
+            end += 1
+        headings = headings and all(elements.tag[blocks[i].element] in HEADINGS for i in added)
+        running = False
+        for i in added:
+            b = blocks[i]
+            inner = elements.parent[b.element] if elements.tag[b.element] == "p" else b.element
+            # The score of a short paragraph right beside the text column rests on its neighbours.
+            beside = scores[i] >= threshold and parent in (inner, b.element) and PUNCTUATION.search(b.text)
+            running = running or 2 * b.linked < len(b.text) and (own[i] >= threshold or bool(beside))
+        if running or headings:
+            element, headings = parent, True
+    prose = HEADINGS | {"p"}
+    return [
+        b for b in blocks
+        if elements.holds(core, b.element) or elements.holds(element, b.element) and (2 * b.linked < len(b.text) or elements.tag[b.element] in prose)
+    ]
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, separated by an empty line; empty if there is none."""
-    blocks = text_blocks(html or "")
+    elements, blocks = text_blocks(html or "")
     if not blocks:
         return ""
     scores = path_scores(blocks)
     threshold = sum(scores) / len(scores) * 0.2
-    weight: dict[int, float] = defaultdict(float)
+    weight: dict[int, int] = defaultdict(int)
     for b, score in zip(blocks, scores):
         if score >= threshold:
-            for element in b.elements:
-                weight[element] += len(b.text) - min(b.linked, len(b.text))
+            weight[b.element] += len(b.text) - min(b.linked, len(b.text))
+    for e in range(len(elements.tag) - 1, 0, -1):
+        if e in weight:
+            weight[elements.parent[e]] += weight[e]
     # The innermost element that holds nearly all running text is the article.
     most = max(weight.values(), default=0)
-    article = max((e for e, w in weight.items() if w >= 0.9 * most), default=None)
-    if article is not None and all(b.elements[-1:] == (article,) for b in blocks if article in b.elements):
+    article = max((e for e, w in weight.items() if w >= 0.9 * most), default=0)
+    if article and all(b.element == article for b in blocks if elements.holds(article, b.element)):
         # A single paragraph: its siblings, such as the heading, belong to it.
-        parent = next(b.elements[:-1] for b in blocks if article in b.elements)
-        article = parent[-1] if parent else None
-    if article is not None:
-        blocks = _whole_article(blocks, article, scores, threshold)
+        article = elements.parent[article]
+    if article:
+        blocks = _whole_article(elements, blocks, article, scores, threshold)
     return "\n\n".join(b.text for b in blocks)
 
 

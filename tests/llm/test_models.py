@@ -1,5 +1,7 @@
 """Learned operators: held-out accuracy on the documents, and odd rows."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +156,22 @@ def test_odd_pages(spark):
     found = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
     assert sorted((r.page_id, r.text, r.n_chars) for r in found)[:4] == [(1, "", 0), (1, "", 0), (2, "", 0), (3, "plain text", 10)]
     assert len(found) == 7
+
+
+def test_forms_are_left_out_unless_they_hold_the_article():
+    text = "<p>Some words, and more of them, in a real sentence.</p>" * 3
+    form = "<form><p>Enter your email, please, and press the button.</p><input></form>"
+    assert "email" not in main_text(f"<article><h1>T</h1>{text}{form}{text}</article>")
+    assert main_text(f"<body><form><h1>T</h1>{text}</form></body>").count("real sentence") == 3
+
+
+def test_an_apostrophe_opens_no_value():
+    assert main_text("<article><p title=it's>One, two.</p><p>Three, four.</p><p>Don't stop.</p></article>") == "One, two.\n\nThree, four.\n\nDon't stop."
+
+
+@pytest.mark.parametrize("piece", ["if a <b then ", "<div>x", "<b>x", "<a x='1 ", "</p><", '<div class="ad-%d">a, b.'])
+def test_long_broken_pages_take_seconds(piece):
+    page = "".join(piece.replace("%d", str(k)) for k in range(40_000))
+    started = time.monotonic()
+    main_text(page + "<p>end")
+    assert time.monotonic() - started < 20
