@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlake.plans import call_reports, call_tables, export_jobs, feed_jobs, flows, resumable, store_jobs, stream_jobs
+from dispatchlake.plans import call_reports, call_tables, export_jobs, feed_jobs, flows, store_jobs, stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     found: dict[str, Job] = {}
-    for module in (feed_jobs, store_jobs, export_jobs, call_reports, call_tables, flows, resumable, stream_jobs):
+    for module in (feed_jobs, store_jobs, export_jobs, call_reports, call_tables, flows, stream_jobs):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

@@ -11,7 +11,6 @@ from dispatchlake.plans import (
     feed_sql,
     flows,
     report_sql,
-    resumable,
     store_jobs,
     store_sql,
     stream_jobs,
@@ -40,7 +39,7 @@ CASES = {
     "fire_daily_export_job": (flows.fire_daily_export_job, feed_sql.FIRE_DAILY_EXPORT_JOB_SQL),
     "run_all_flows": (flows.run_all_flows, feed_sql.RUN_ALL_FLOWS_SQL),
     "merge_feed_into_store": (flows.merge_feed_into_store, feed_sql.MERGE_FEED_INTO_STORE_SQL),
-    "restart_ingest_after_stop": (resumable.restart_ingest_after_stop, feed_sql.RESTART_INGEST_AFTER_STOP_SQL),
+    "restart_ingest_after_stop": (stream_jobs.restart_ingest_after_stop, feed_sql.RESTART_INGEST_AFTER_STOP_SQL),
     "streaming_calls_upsert": (stream_jobs.streaming_calls_upsert, feed_sql.STREAMING_CALLS_UPSERT_SQL),
     "streaming_type_counts": (stream_jobs.streaming_type_counts, feed_sql.STREAMING_TYPE_COUNTS_SQL),
     "streaming_daily_fire_documents": (stream_jobs.streaming_daily_fire_documents, feed_sql.STREAMING_DAILY_FIRE_DOCUMENTS_SQL),
