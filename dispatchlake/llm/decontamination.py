@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from dispatchlake.llm.words import plain_words
 
 SIMILARITY = 0.8
+# Items of fewer words are not searched for: common phrases, such as an answer "yes", are in
+# texts that never saw the benchmark. ``short_items`` lists them.
+MIN_WORDS = 8
 # Characters of benchmark text that one scan of the documents searches for.
 BLOCK_CHARS = 8_000_000
 MATCH_SCHEMA = "doc_id bigint, item_id bigint, edits int, first_word bigint, last_word bigint"
@@ -44,11 +47,11 @@ def best_match(item: list[str], words: list[str]) -> tuple[int, int]:
 
 class PassageFinder:
     """Finds the items of a benchmark, (id, text) each, in texts. Several items may share an id
-    or have none. Items without words are never found."""
+    or have none. Items of fewer than ``min_words`` words are never found."""
 
-    def __init__(self, items: list[tuple[int | None, str]], similarity: float = SIMILARITY):
-        self.ids = [item_id for item_id, _ in items]
-        self.items = [plain_words(text) for _, text in items]
+    def __init__(self, items: list[tuple[int | None, str]], similarity: float = SIMILARITY, min_words: int = MIN_WORDS):
+        long_enough = [(item_id, words) for item_id, text in items if len(words := plain_words(text)) >= max(1, min_words)]
+        self.ids, self.items = [i for i, _ in long_enough], [words for _, words in long_enough]
         self.budgets = [int(len(words) * (1 - similarity) + 1e-9) for words in self.items]
         # Places in the items: (position of the item in the list, first word, end).
         pieces: dict[str, list[tuple[int, int, int]]] = {}
@@ -107,13 +110,25 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[
     yield block
 
 
+def short_items(benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(item_id, text, n_words) of the benchmark items that are too short to be searched for; a
+    null text has no words."""
+
+    def count(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(plain_words(t)) for t in texts], dtype="int64")
+
+    return benchmark.select("item_id", "text", F.pandas_udf(count, "bigint")("text").alias("n_words")).filter(F.col("n_words") < min_words)
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, edits, first_word
     and last_word of the best passage, words counted from 0.
 
     Letter case and ASCII punctuation are ignored. ``similarity`` is the share of an item's
-    words that may not be edited. Null and blank texts match nothing; repeated items and rows
-    are reported each, also items that share an item_id or have none. The documents are scanned once per ``block_chars`` of benchmark text.
+    words that may not be edited. Null and blank texts match nothing, and neither do items of
+    fewer than ``MIN_WORDS`` words. Repeated items and rows are reported each, also items that
+    share an item_id or have none. The documents are scanned once per ``block_chars`` of
+    benchmark text.
     """
 
     def search(items: list[tuple[int | None, str]]):
@@ -132,8 +147,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` without those that hold a benchmark item. Rows without a doc_id stay only if
-    their text holds none."""
+    """``docs`` without those that hold a benchmark item of ``MIN_WORDS`` or more words. Rows with a
+    null or empty text stay; those without a doc_id are judged like any others."""
 
     def clean(items: list[tuple[int | None, str]]):
         def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -26,10 +26,15 @@ FIT_ROWS = 1_500
 CELLS = 1 << 15
 STEPS = 12
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, and number signs such as a half or a raised two.
+_LETTER_OR_SIGN = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
+def has_letter(text: str | None) -> bool:
+    return any(m[0].isalpha() for m in _LETTER_OR_SIGN.finditer(text or ""))
+
+
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Cells of the text's byte trigrams and how often each occurs; words are set apart by one space."""
     plain = b" ".join([b"", *text.lower().encode("utf-8", "replace").translate(_TO_SPACE).split(), b""])
@@ -51,7 +56,7 @@ class LanguageMixture:
 
     def proportions(self, text: str | None) -> dict[str, float]:
         """Estimated share of each language found in the text; empty without letters."""
-        if not self.languages or not LETTER.search(text or ""):
+        if not self.languages or not has_letter(text):
             return {}
         cells, counts = gram_counts(text)
         likely, total = self.grams[cells], counts.sum()

@@ -24,15 +24,20 @@ PHRASES = {
 }
 # Notices that a file carries for a licence; the texts are fixed by the licences.
 TEMPLATES = {
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "apache-2": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
     "apache-2 terms": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
     "gpl": "This work is licensed under the GNU General Public License",
     "gpl notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "all-rights-reserved": "All rights reserved",
 }
 # Matches of fewer words are not chained unless they are the whole template, and so much of a
@@ -105,6 +110,28 @@ class SuffixAutomaton:
             yield len(words) - 1, length, state
 
 
+Span = tuple[int, int, str, float]
+
+
+def best_spans(spans: list[Span]) -> list[Span]:
+    """The spans (first word, last word, label, covered share) in order. Notices of related
+    licences share most of their words, so of overlapping spans only the one that covers most of
+    its template stays."""
+    best, together, end = [], [], -1
+    for span in [*sorted(spans), None]:
+        if span is None or span[0] > end:
+            taken: list[Span] = []
+            for s in sorted(together, key=lambda s: (-s[3], s[0] - s[1], s)):
+                if all(s[0] > t[1] or t[0] > s[1] for t in taken):
+                    taken.append(s)
+            best += sorted(taken)
+            together = []
+        if span is not None:
+            together.append(span)
+            end = max(end, span[1])
+    return best
+
+
 class LicenceScanner:
     """Phrases and templates in one automaton; ``scan`` reads one text."""
 
@@ -137,7 +164,7 @@ class LicenceScanner:
                 share = covered / len(self.words[t])
                 if share >= COVERED:
                     spans.append((begin, stop, self.labels[t], min(1.0, share)))
-        return {"n_words": len(words), "places": sorted(places), "spans": sorted(spans)}
+        return {"n_words": len(words), "places": sorted(places), "spans": best_spans(spans)}
 
     def _phrases_in(self, words: list[str], start: int, last: int) -> Iterator[tuple[int, str]]:
         run = words[start : last + 1]

@@ -29,6 +29,8 @@ PART_DOCS = 2_000
 SEED = 17
 WEIGHTS, TOTAL_SHARE, MAX_REPEAT = (3, 1, 2), 1.5, 2.0
 WORD = r"[^\x20\x09-\x0D]+"
+# What parts words; other spaces, such as non-breaking ones, belong to them.
+SPACE = " \t\n\v\f\r"
 
 
 def word_count(text: Column) -> Column:
@@ -92,16 +94,45 @@ def source_plan(sized: DataFrame, weights: Sequence[float], total_share: float,
     )
 
 
-def shard_draws(slots: Sequence[int], shard_slots: int, seed: int) -> list[tuple[int, int, int, int, int]]:
-    """(shard, source_no, place in the shard, first of the source's slots, count) rows: for each
-    shard a multinomial draw of source counts out of the slots that the sources have left."""
-    left, rng, rows = np.array(slots, dtype=np.int64), np.random.default_rng(seed), []
-    taken = np.zeros_like(left)
-    for shard in range(ceil(int(left.sum()) / shard_slots)):
-        drawn = rng.multivariate_hypergeometric(left, min(shard_slots, int(left.sum())), method="marginals")
-        places = np.cumsum(drawn) - drawn
-        rows += [(shard, int(i), int(places[i]), int(taken[i]), int(drawn[i])) for i in np.flatnonzero(drawn)]
-        left, taken = left - drawn, taken + drawn
+def _drawn(left: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``count`` slots each source gets, drawn without putting back from those that are left."""
+    out, rest = np.zeros_like(left), int(left.sum())
+    for i, own in enumerate(left.tolist()):
+        others = rest - own
+        if rest < 1_000_000_000:
+            n = int(rng.hypergeometric(own, others, count)) if own and count else 0
+        else:
+            # So many slots that the draw has the shape of a normal distribution.
+            share = own / rest
+            n = round(rng.normal(count * share, np.sqrt(count * share * (1 - share) * (1 - count / rest))))
+        out[i] = n = min(max(n, count - others, 0), own, count)
+        count, rest = count - n, others
+    return out
+
+
+def shard_draws(slots: Sequence[int], shard_slots: int, seed: int, first: int = 0, last: int | None = None) -> list[tuple[int, int, int, int, int]]:
+    """(shard, source_no, place in the shard, first of the source's slots, count) rows of the shards
+    ``first`` to ``last``: for each a multinomial draw of source counts, such that all shards
+    together use each source's slots exactly.
+
+    The slots are dealt to one half of the shards and the other, and so on down to single
+    shards, each time with a seed of its own. So any shards can be drawn without the others.
+    """
+    total = int(sum(slots))
+    shards = ceil(total / shard_slots)
+    last, rows = shards - 1 if last is None else last, []
+    ranges = [(0, shards, np.array(slots, dtype=np.int64), np.zeros(len(slots), dtype=np.int64))] if shards else []
+    while ranges:
+        low, high, left, taken = ranges.pop()
+        if low > last or high <= first:
+            continue
+        if high - low == 1:
+            places = np.cumsum(left) - left
+            rows += [(low, int(i), int(places[i]), int(taken[i]), int(left[i])) for i in np.flatnonzero(left)]
+            continue
+        middle = (low + high) // 2
+        half = _drawn(left, (middle - low) * shard_slots, np.random.default_rng([seed, low, high]))
+        ranges += [(middle, high, left - half, taken + half), (low, middle, half, taken)]
     return rows
 
 
@@ -109,13 +140,18 @@ def mix_slots(plan: DataFrame, shard_slots: int = SHARD_SLOTS, seed: int = SEED)
     """One row per output slot: shard, slot, source_no, block, and ``wanted``, the number of
     words that it takes of the block. Only a source's last slot takes less than a whole block.
 
-    The draws are made on the driver: one row per shard and source.
+    Each task draws for its own shards; the driver sees one row per source.
     """
-    spark = plan.sparkSession
     counts = [r["slots"] for r in plan.orderBy("source_no").select("slots").collect()]
-    draws = spark.createDataFrame(
-        shard_draws(counts, shard_slots, seed), "shard bigint, source_no bigint, place bigint, first bigint, count bigint"
-    )
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                rows = shard_draws(counts, shard_slots, seed, int(batch["id"].min()), int(batch["id"].max()))
+                yield pd.DataFrame(rows, columns=["shard", "source_no", "place", "first", "count"])
+
+    shards = plan.sparkSession.range(ceil(sum(counts) / shard_slots))
+    draws = shards.mapInPandas(draw, "shard bigint, source_no bigint, place bigint, first bigint, count bigint")
     dealt = draws.repartition("shard", "source_no").select("*", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("i"))
     turn, index = F.floor((F.col("first") + F.col("i")) / F.col("blocks")), (F.col("first") + F.col("i")) % F.col("blocks")
 
@@ -206,7 +242,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = [m.start() for m in word.finditer(r.text)] + [len(r.text)]
             edges = [0, *range(r.block_length - r.start % r.block_length, r.size, r.block_length), r.size]
             for a, b in zip(edges, edges[1:]):
-                rows.append((r.source_no, (r.start + a) // r.block_length, r.start + a, r.doc_id, b - a, r.text[at[a] : at[b]].rstrip()))
+                rows.append((r.source_no, (r.start + a) // r.block_length, r.start + a, r.doc_id, b - a, r.text[at[a] : at[b]].rstrip(SPACE)))
         yield pd.DataFrame(rows, columns=["source_no", "block", "start", "doc_id", "words", "text"]).astype({"doc_id": "Int64"})
 
 
@@ -221,7 +257,8 @@ def mixed_blocks(
     and doc_ids, the documents that the text comes from, in order.
 
     Texts of different documents are set apart by an empty line. A block holds at most
-    ``block_words`` words, which also bounds the documents gathered for it.
+    ``block_words`` words, which also bounds the documents gathered for it. Documents without
+    words, null texts among them, are in no block.
     """
     sized = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"))
     sizes = staged(sized.drop("text"), "sizes")

@@ -1,6 +1,7 @@
 """Linking, connected components, mixing and benchmark search on small rows."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispatchlake.llm.components import connected_components
-from dispatchlake.llm.decontamination import PassageFinder, benchmark_passages, best_match, drop_contaminated
+from dispatchlake.llm.decontamination import PassageFinder, benchmark_passages, best_match, drop_contaminated, short_items
 from dispatchlake.llm.mixing import mix_counts, mix_targets, mixed_blocks, permuted, shard_draws, word_count
 from dispatchlake.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_links
 
@@ -79,6 +80,24 @@ def test_permutation_and_draws_are_complete():
     rows = shard_draws([500, 0, 77], 100, 3)
     assert sum(r[4] for r in rows if r[1] == 0) == 500 and sum(r[4] for r in rows if r[1] == 2) == 77
     assert all(sum(r[4] for r in rows if r[0] == s) == 100 for s in range(5))
+    # Any shards can be drawn alone, and each source's slots follow each other over the shards.
+    assert sorted(r for s in range(6) for r in shard_draws([500, 0, 77], 100, 3, s, s)) == sorted(rows)
+    assert sorted(i for r in rows if r[1] == 2 for i in range(r[3], r[3] + r[4])) == list(range(77))
+    many = shard_draws([3 * 10**10, 10**10], 10**10, 3)
+    assert [sum(r[4] for r in many if r[1] == i) for i in (0, 1)] == [3 * 10**10, 10**10]
+
+
+def test_texts_of_the_mix_hold_what_is_counted(spark):
+    """Every word names its document, so the mixed texts can be counted word by word."""
+    rows = [(d, f"s{d % 3}" if d % 5 else None, " ".join(f"{d}_{k}\u00a0" for k in range(d * 37 % 900))) for d in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    found = {}
+    for r in mixed_blocks(docs).collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", r.text)
+        assert len(words) == r.words and all(w.endswith("\u00a0") for w in words)
+        for w in words:
+            found[int(w.split("_")[0])] = found.get(int(w.split("_")[0]), 0) + 1
+    assert {r.doc_id: r.taken for r in mix_counts(docs).collect() if r.taken} == found
 
 
 def test_mix_meets_targets_and_keeps_texts(spark, odd_docs, data_root):
@@ -145,3 +164,27 @@ def test_items_that_share_an_id_or_have_none_are_found(spark):
     benchmark = spark.createDataFrame([(0, texts[0]), (0, texts[1]), (None, texts[2])], "item_id bigint, text string").coalesce(1)
     assert {(r.doc_id, r.item_id) for r in benchmark_passages(docs, benchmark).collect()} == {(0, 0), (1, 0), (2, None)}
     assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [3]
+
+
+def test_short_items_are_listed_and_delete_nothing(spark):
+    docs = spark.createDataFrame([(1, "well yes the answer is no"), (2, None)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "The answer is"), (3, None), (4, "one two three four five six seven eight")], "item_id bigint, text string")
+    assert drop_contaminated(docs, benchmark).count() == 2 and benchmark_passages(docs, benchmark).count() == 0
+    assert {(r.item_id, r.n_words) for r in short_items(benchmark).collect()} == {(1, 1), (2, 3), (3, 0)}
+
+
+def test_search_equals_comparing_all_passages():
+    rng = random.Random(11)
+    draw = lambda n: [rng.choice("abcdefg") for _ in range(n)]
+    items = [draw(rng.randint(8, 16)) for _ in range(12)]
+    finder, hits = PassageFinder([(i, " ".join(w)) for i, w in enumerate(items)]), 0
+    for _ in range(400):
+        part = list(rng.choice(items))
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randrange(len(part))
+            part[at : at + rng.randint(0, 1)] = draw(rng.randint(0, 1))
+        words = draw(rng.randint(0, 20)) + part + draw(rng.randint(0, 20))
+        expected = {(i, d) for i, item in enumerate(items) if (d := plain_distance(item, words)) <= int(len(item) * 0.2 + 1e-9)}
+        assert {hit[:2] for hit in finder.find(" ".join(words))} == expected
+        hits += len(expected)
+    assert hits > 100

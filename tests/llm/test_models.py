@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispatchlake.llm.html_text import extract_main_text, main_text
-from dispatchlake.llm.language import identify_languages
+from dispatchlake.llm.language import has_letter, identify_languages
+from dispatchlake.llm.licenses import TEMPLATES, LicenceScanner
 from dispatchlake.llm.quality_model import score_quality
 from dispatchlake.llm.quality_rules import apply_quality_rules, learn_decision_list
 from dispatchlake.llm.staging import in_fold
@@ -175,3 +176,14 @@ def test_long_broken_pages_take_seconds(piece):
     started = time.monotonic()
     main_text(page + "<p>end")
     assert time.monotonic() - started < 20
+
+
+def test_number_signs_are_no_letters():
+    assert not has_letter("\u00bd \u00b2 12 _ -") and not has_letter(None)
+    assert has_letter("\u00bd x") and has_letter("\u4f60")
+
+
+@pytest.mark.parametrize("name", TEMPLATES)
+def test_each_licence_notice_has_its_own_label(name):
+    found = LicenceScanner().scan(f"// Some code.\n{TEMPLATES[name]}\nint main")
+    assert {s[2] for s in found["spans"]} == {name.split(" ")[0]}
