@@ -1,9 +1,10 @@
 """Toxicity by a weighted finite-state grammar of clauses.
 
-Small transducers each read one thing in a clause: an insult, a threat, a target, a negation,
-reported speech. Their composition walks the clause word by word and weighs it: an insult
-counts, more with a target beside it and less when it is negated or quoted from someone; a
-threat counts only against a target. A text's score follows from the weight of its clauses.
+Five transducers each read one thing in a clause: an insult, a threat, a negation, reported
+speech, a target. Each path through them picks one insult or threat of the clause and weighs
+it: more with a target in the clause, less when it is negated or quoted from someone; a threat
+counts only against a target. Their composition reads a clause word by word, and the weight of
+the clause is the sum over its paths. A text's score follows from the weight of its clauses.
 
 The insult vocabulary starts from the words below and is extended from labelled texts by
 word stems that toxic texts put into many different contexts and clean texts do not use.
@@ -12,9 +13,10 @@ word stems that toxic texts put into many different contexts and clean texts do
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlake.llm.staging import labelled_texts
+from dispatchlake.llm.transducers import Transducer
 
 # Word classes of the grammar that do not come from labels.
 INSULTS = ("idiot", "moron", "stupid", "scum", "loser", "pathetic", "worthless", "disgusting")
@@ -31,9 +34,41 @@ TARGETS = ("you", "your", "youre", "he", "she", "they", "him", "her", "them", "h
 NEGATIONS = ("not", "never", "no", "isnt", "arent", "wasnt", "dont", "wont")
 REPORTS = ("said", "says", "called", "wrote", "quoted", "reported", "claimed")
 
-# Weights of the composed grammar.
+# Weights of an insult or threat in a clause with a target, after a negation and in reported
+# speech, and of a threat. A negation reaches so many words.
 TARGETED, NEGATED, REPORTED, THREAT = 1.5, 0.3, 0.5, 1.5
-NEGATION_REACH = 3
+NEGATION_REACH = 2
+
+# What the transducers read: insult, threat, target, negation, report and other words. The
+# insult or threat that a path has picked is written as I or T.
+PLAIN, PICKED = "ynro", "IT"
+INSULT = Transducer.of(
+    [(0, PLAIN + "t", "=", 1, 0), (0, "i", "o", 1, 0), (0, "i", "I", 1, 1), (1, PLAIN, "=", 1, 1), (1, "it", "o", 1, 1)],
+    {0: 1, 1: 1},
+)
+THREATENING = Transducer.of(
+    [(0, PLAIN, "=", 1, 0), (0, "t", "o", 1, 0), (0, "t", "T", THREAT, 1), (0, "I", "=", 1, 1), (1, PLAIN, "=", 1, 1), (1, "t", "o", 1, 1)],
+    {1: 1},
+)
+NEGATION = Transducer.of(
+    [(k, "n", "=", 1, NEGATION_REACH) for k in range(NEGATION_REACH + 1)]
+    + [(k, "yro", "=", 1, max(0, k - 1)) for k in range(NEGATION_REACH + 1)]
+    + [(k, PICKED, "=", NEGATED if k else 1, max(0, k - 1)) for k in range(NEGATION_REACH + 1)],
+    dict.fromkeys(range(NEGATION_REACH + 1), 1),
+)
+REPORT = Transducer.of(
+    [(0, "yno", "=", 1, 0), (0, "r", "=", 1, 1), (0, PICKED, "=", 1, 0), (1, PLAIN, "=", 1, 1), (1, PICKED, "=", REPORTED, 1)],
+    {0: 1, 1: 1},
+)
+# States: nothing yet, a target, an insult alone, a threat alone, a target and one of them.
+TARGET = Transducer.of(
+    [(k, "nro", "=", 1, k) for k in range(5)]
+    + [(0, "y", "=", 1, 1), (1, "y", "=", 1, 1), (2, "y", "=", 1, 4), (3, "y", "=", 1, 4), (4, "y", "=", 1, 4)]
+    + [(0, "I", "=", 1, 2), (0, "T", "=", 1, 3), (1, PICKED, "=", 1, 4)],
+    {2: 1, 4: TARGETED},
+)
+STEPS = (INSULT, THREATENING, NEGATION, REPORT, TARGET)
+CLAUSE = reduce(Transducer.then, STEPS)
 
 # Labelled texts of each class that the grammar is fitted on.
 FIT_ROWS = 2_500
@@ -41,21 +76,21 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # A learned word or stem needs so many different words before it in toxic texts, and so many
 # times more of them, for the number of texts, than there are clean texts with it.
 CONTEXTS, TIMES_CLEAN = 12, 12
-# Words before a term that one batch of texts reports at most; far more than it needs.
-CONTEXTS_KEPT = 64
-# Clean texts hold some stems by chance. So many times their rate is taken off a text's weight.
+# Clean texts hold some learned stems by chance. So many times their rate is taken off the weight
+# that such stems give a text.
 CHANCE = 3
 
+KNOWN = {word: symbol for symbol, words in zip("rnyti", (REPORTS, NEGATIONS, TARGETS, THREATS, INSULTS)) for word in words}
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 
 @dataclass
 class Grammar:
-    """Insults as whole words and as stems, the weight that a clean text has by chance for each
-    character, and the line from clause weight to log-odds."""
+    """Learned insults as whole words and as stems, the weight that they give a clean text by
+    chance for each character, and the line from clause weight to log-odds."""
 
-    words: frozenset[str] = frozenset(INSULTS)
+    words: frozenset[str] = frozenset()
     stems: frozenset[str] = frozenset()
     chance: float = 0.0
     slope: float = 4.0
@@ -69,58 +104,64 @@ class Grammar:
         """Automaton of all insults and threats, to skip the texts and clauses without any."""
         if self._finder is None:
             self._finder = ahocorasick.Automaton()
-            for word in (*self.words, *self.stems, *THREATS):
+            for word in (*INSULTS, *THREATS, *self.words, *self.stems):
                 self._finder.add_word(word, len(word))
             self._finder.make_automaton()
         return self._finder
 
-    def is_insult(self, word: str) -> bool:
-        return word in self.words or any(word[:n] in self.stems for n in STEM_LENGTHS)
-
-    def clause_weight(self, clause: str) -> float:
-        """Weight of the insults and threats of one lower-case clause."""
-        words = WORD.findall(clause.replace("'", "").replace("\u2019", ""))
-        targeted = any(w in TARGETS for w in words)
-        total, negated, reported = 0.0, 0, clause.lstrip().startswith((">", '"'))
-        for word in words:
-            negated = NEGATION_REACH if word in NEGATIONS else negated - 1
-            reported |= word in REPORTS
-            weight = 1.0 if self.is_insult(word) else THREAT if targeted and word in THREATS else 0.0
-            total += weight * (TARGETED if targeted else 1) * (NEGATED if negated > 0 else 1) * (REPORTED if reported else 1)
-        return total
-
-    def weight(self, text: str | None) -> float:
-        """Total weight of a text's clauses, less what its length brings by chance; zero for null."""
-        text, total, done = (text or "").lower(), 0.0, 0
+    def symbols(self, clause: str, learned: bool = True) -> str:
+        """The clause as the transducers read it, with or without the learned insults."""
+        found = ["r"] if clause.lstrip().startswith((">", '"')) else []
+        for word in WORD.findall(clause.replace("'", "").replace("\u2019", "")):
+            symbol = KNOWN.get(word, "o")
+            if learned and symbol != "i" and (word in self.words or any(word[:n] in self.stems for n in STEM_LENGTHS)):
+                symbol = "i"
+            found.append(symbol)
+        return "".join(found)
+
+    def clause_weights(self, clause: str) -> tuple[float, float]:
+        """Weight of a lower-case clause by the known insults and threats, and what the learned ones add."""
+        plain, full = self.symbols(clause, learned=False), self.symbols(clause)
+        known = CLAUSE.weight(plain)
+        return known, 0.0 if plain == full else CLAUSE.weight(full) - known
+
+    def weights(self, text: str | None) -> tuple[float, float]:
+        """Both weights summed over the clauses of a text; zero for null."""
+        text, known, learned, done = (text or "").lower(), 0.0, 0.0, 0
         for end, _ in self.finder().iter(text):
             if end >= done:
-                start = max(text.rfind(mark, 0, end) for mark in ".!?;:\n") + 1
+                start = max(text.rfind(mark, done, end) for mark in ".!?;:\n") + 1 or done
                 stop = CLAUSE_END.search(text, end)
                 done = stop.start() if stop else len(text)
-                total += self.clause_weight(text[start:done])
-        return max(0.0, total - CHANCE * self.chance * len(text))
+                of_clause = self.clause_weights(text[start:done])
+                known, learned = known + of_clause[0], learned + of_clause[1]
+        return known, learned
+
+    def weight(self, text: str | None) -> float:
+        """Weight of a text. Learned insults count only beyond what its length brings by chance."""
+        known, learned = self.weights(text)
+        return known + max(0.0, learned - CHANCE * self.chance * len(text or ""))
 
     def score(self, weights: np.ndarray) -> np.ndarray:
         """Probability of a toxic text from its clause weight."""
         return 1 / (1 + np.exp(-(self.offset + self.slope * np.log1p(weights))))
 
 
-def _stem_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For the words and stems of each batch: the toxic and clean texts that hold them, and some
-    of the words before them in toxic texts."""
+def _terms(text: str) -> dict[tuple[str, bool], str]:
+    """The words (true) and stems (false) of a text, each with a word that stands before it."""
+    words = WORD.findall(text.lower())
+    terms = {(w, True): before for w, before in zip(words, ["", *words])}
+    return terms | {(w[:n], False): before for (w, _), before in terms.items() for n in STEM_LENGTHS if len(w) > n}
+
+
+def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each word and stem of a batch the number of toxic and of clean texts that hold it."""
     for batch in batches:
-        texts, before = (Counter(), Counter()), defaultdict(set)
+        texts = Counter(), Counter()
         for text, label in zip(batch["text"], batch["label"]):
-            words = WORD.findall(text.lower())
-            terms = {(w, True): b for w, b in zip(words, ["", *words])}
-            terms |= {(w[:n], False): b for (w, _), b in terms.items() for n in STEM_LENGTHS if len(w) > n}
-            texts[label].update(terms.keys())
-            if label:
-                for term, word in terms.items():
-                    if len(before[term]) < CONTEXTS_KEPT:
-                        before[term].add(word)
-        rows = [(*term, texts[1][term], texts[0][term], sorted(before.get(term, ()))) for term in texts[0].keys() | texts[1].keys()]
-        yield pd.DataFrame(rows, columns=["term", "whole", "toxic", "clean", "before"])
+            texts[label].update(_terms(text).keys())
+        rows = [(*term, texts[1][term], texts[0][term]) for term in texts[0].keys() | texts[1].keys()]
+        yield pd.DataFrame(rows, columns=["term", "whole", "toxic", "clean"])
 
 
 def learned_insults(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
@@ -130,12 +171,27 @@ def learned_insults(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
     counts by the different words before it.
     """
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    rows = sample.mapInPandas(_stem_rows, "term string, whole boolean, toxic bigint, clean bigint, before array<string>")
-    counted = rows.groupBy("term", "whole").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.size(F.array_distinct(F.flatten(F.collect_list("before")))).alias("contexts")
+    counted = sample.mapInPandas(_term_counts, "term string, whole boolean, toxic bigint, clean bigint").groupBy("term", "whole").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
-    frequent = F.least("toxic", "contexts") * sizes.get(0, 0) >= TIMES_CLEAN * sizes.get(1, 0) * F.col("clean")
-    strong = counted.filter((F.col("contexts") >= CONTEXTS) & frequent).collect()
+    # What holds for the different words before a term holds for its texts all the more.
+    frequent = (F.col("toxic") >= CONTEXTS) & (F.col("toxic") * sizes.get(0, 0) >= TIMES_CLEAN * sizes.get(1, 0) * F.col("clean"))
+    # The sample is bounded, and so are its frequent terms.
+    known = {(r["term"], r["whole"]): r for r in counted.filter(frequent).collect()}
+    candidates = frozenset(known)
+
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {(*term, before) for text in batch["text"] for term, before in _terms(text).items() if term in candidates}
+            yield pd.DataFrame(sorted(found), columns=["term", "whole", "before"])
+
+    rows = sample.filter("label = 1").mapInPandas(surroundings, "term string, whole boolean, before string").distinct()
+    contexts = {(r["term"], r["whole"]): r["count"] for r in rows.groupBy("term", "whole").count().collect()}
+    strong = []
+    for term, r in known.items():
+        uses = min(r["toxic"], contexts[term])
+        if uses >= CONTEXTS and uses * sizes.get(0, 0) >= TIMES_CLEAN * sizes.get(1, 0) * r["clean"]:
+            strong.append(r)
     words = {r["term"]: r["toxic"] for r in strong if r["whole"]}
     stems = {r["term"]: r["toxic"] for r in strong if not r["whole"]}
     # A stem whose uses are nearly all one word or one longer stem adds nothing to it.
@@ -164,8 +220,12 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, learnable: Column, fit_rows:
     of the labels for which ``learnable`` holds. With one class only, the grammar as given above."""
     sample = labelled_texts(docs, labels, "toxic", learnable, fit_rows)
     words, stems = learned_insults(sample)
-    grammar = Grammar(frozenset(INSULTS) | words, stems)
-    clean = sample.filter("label = 0").agg(F.sum(_weight_of(grammar)("text")), F.sum(F.char_length("text"))).first()
+    grammar = Grammar(words - KNOWN.keys(), stems)
+
+    def learned_weight(texts: pd.Series) -> pd.Series:
+        return pd.Series([grammar.weights(t)[1] for t in texts], dtype=float)
+
+    clean = sample.filter("label = 0").agg(F.sum(F.pandas_udf(learned_weight, "double")("text")), F.sum(F.char_length("text"))).first()
     grammar.chance = (clean[0] or 0.0) / (clean[1] or 1)
     weighed = sample.select(_weight_of(grammar)("text").alias("weight"), "label").toPandas()
     if weighed["label"].nunique() == 2:
@@ -196,5 +256,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, fit_ro
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, learnable: Column, threshold: float = 0.5, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """``docs`` without the texts whose score reaches the threshold."""
+    """``docs`` without the texts whose score reaches the threshold. Null and empty texts stay."""
     return docs.filter(toxicity_score(fit_grammar(docs, labels, learnable, fit_rows))("text") < threshold)

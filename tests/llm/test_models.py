@@ -1,5 +1,7 @@
 """Learned operators: held-out accuracy on the documents, and odd rows."""
 
+import itertools
+import random
 import time
 
 import pytest
@@ -11,7 +13,7 @@ from dispatchlake.llm.licenses import TEMPLATES, LicenceScanner
 from dispatchlake.llm.quality_model import score_quality
 from dispatchlake.llm.quality_rules import apply_quality_rules, learn_decision_list
 from dispatchlake.llm.staging import in_fold
-from dispatchlake.llm.toxicity import Grammar, drop_toxic, score_toxicity
+from dispatchlake.llm.toxicity import CLAUSE, STEPS, Grammar, drop_toxic, learned_insults, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +95,45 @@ def test_clauses_are_composed():
     assert weigh("You are kind. A stupid idea.") == plain and weigh(None) == 0
 
 
+def test_the_composed_grammar_equals_its_transducers_in_turn():
+    def in_turn(symbols):
+        # All (written symbols, weight) of each machine, fed to the next one.
+        outputs = {symbols: 1.0}
+        for machine in STEPS:
+            written = {}
+            for text, weight in outputs.items():
+                paths = [("", 1.0, 0)]
+                for symbol in text:
+                    paths = [(out + w, p * more, after) for out, p, state in paths for w, more, after in machine.arcs.get((state, symbol), ())]
+                for out, p, state in paths:
+                    if state in machine.ends:
+                        written[out] = written.get(out, 0) + weight * p * machine.ends[state]
+            outputs = written
+        return sum(outputs.values())
+
+    rng = random.Random(1)
+    for _ in range(500):
+        symbols = "".join(rng.choice("oitynr") for _ in range(rng.randint(0, 8)))
+        assert CLAUSE.weight(symbols) == pytest.approx(in_turn(symbols))
+
+
+def test_a_long_calm_text_keeps_its_insult():
+    # An invented insult. The rate is that of learned words in clean texts.
+    grammar = Grammar(stems=frozenset(["calm"]), chance=1.6e-5)
+    insult = "You are a stupid loser. "
+    assert grammar.weight(insult + "A quiet word and another one. " * 3_000) == grammar.weight(insult) > 0
+    assert 0 < grammar.weight("So calmly. " * 10) < 10 and grammar.weight("So calmly. " + "A quiet word. " * 10_000) == 0
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_learned_insults_do_not_depend_on_partitions(spark, parts):
+    # Invented words: each toxic text puts one after another word.
+    before = ["".join(p) for p in itertools.product("abcdef", repeat=3)][:200]
+    rows = [(f"{w} zorgling.", 1) for w in before] + [(f"{w} blorp one.", k % 2) for k, w in enumerate(before)] + [("same blurb.", 1)] * 200
+    words, stems = learned_insults(spark.createDataFrame(rows, "text string, label int").repartition(parts))
+    assert words | stems and all("zorgling".startswith(t) for t in words | stems)
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body class="page">
 <header><a href="/">Site</a><p>A slogan, with commas, and more.</p></header><nav><ul><li><a>Home</a><li><a>News</a></ul></nav>
 <div class="cookie-notice"><p>We use cookies, as everyone does, for many long reasons.</p></div>
