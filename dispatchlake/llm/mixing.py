@@ -169,9 +169,11 @@ def mix_slots(plan: DataFrame, shard_slots: int = SHARD_SLOTS, seed: int = SEED)
         F.least("block_length", F.col("rest") - index * F.col("block_length"))
     )
     # The plan has one row per source.
-    return dealt.join(F.broadcast(plan), "source_no").select(
+    slots = dealt.join(F.broadcast(plan), "source_no").select(
         "shard", (F.col("place") + F.col("i")).alias("slot"), "source_no", F.when(index == full, full).otherwise(moved).alias("block"), wanted.alias("wanted")
     )
+    # Written, so that Spark knows how many there are and does not broadcast them.
+    return staged(slots, "mix-slots")
 
 
 def _positioned(sized: DataFrame, plan: DataFrame) -> DataFrame:
