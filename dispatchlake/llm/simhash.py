@@ -118,6 +118,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("name")
     groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits)
     kept = staged(groups.filter("doc_id = component_id").select(F.col("doc_id").alias("name")).distinct(), "kept-documents")
-    # Joined and made distinct by the same key, so the texts are shuffled once.
-    packed = docs.select(name.alias("key"), F.struct(*docs.columns).alias("row"))
-    return packed.join(kept, packed.key == kept.name).dropDuplicates(["name"]).select("row.*")
+    # Repeated rows fold into one in each task before the shuffle, however many there are. The
+    # join has the same key, so the texts are shuffled once.
+    packed = docs.select(name.alias("key"), F.struct(*docs.columns).alias("row")).dropDuplicates(["key"])
+    return packed.join(kept, packed.key == kept.name).select("row.*")

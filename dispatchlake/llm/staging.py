@@ -42,9 +42,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learnable: Co
     """Texts with their 0/1 label, about ``rows`` of each class: (text, label), staged.
 
     Only labels for which ``learnable`` holds are read. Rows without text or label are left out.
+    An id that has several texts or labels counts once, with the last text and label in order.
     """
     known = labels.filter(learnable & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     # The sample has a stated bound of two classes of ``rows`` ids, so it is safe to broadcast.
-    chosen = bounded_sample(known, "label", "doc_id", rows).dropDuplicates(["doc_id"])
-    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", "text")
-    return staged(texts.join(F.broadcast(chosen), "doc_id").select("text", "label"), "labelled")
+    chosen = bounded_sample(known, "label", "doc_id", rows).groupBy("doc_id").agg(F.max("label").alias("label"))
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return staged(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label"), "labelled")
