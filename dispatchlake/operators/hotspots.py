@@ -16,6 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlake.session import written_once
+
 HOTSPOT_SCHEMA = "cluster_id int, center_lat double, center_lon double, calls bigint, fire_calls bigint"
 
 
@@ -26,14 +28,16 @@ def hotspot_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     fire_calls, one row per non-empty cluster.
     """
     spark = points.sparkSession
+    # Written once: the mean and the clustering both read the points, not the feed behind them.
+    points = written_once(points.select("lat", "lon", "fire"), "hotspot-points")
     mean_lat = points.agg(F.avg("lat")).first()[0]
     if mean_lat is None:
         return spark.createDataFrame([], HOTSPOT_SCHEMA)
     scale = math.cos(math.radians(mean_lat))
     projected = points.withColumn("_x", F.col("lon") * F.lit(scale))
     features = VectorAssembler(inputCols=["lat", "_x"], outputCol="features").transform(projected)
-    # k-means makes several passes; keep the two-number points instead of re-parsing the
-    # feed, in at most one partition per core so each pass runs one task per core.
+    # k-means makes several passes; keep the points in at most one partition per core, so
+    # each pass runs one task per core.
     features = features.select("lat", "lon", "fire", "features")
     cores = spark.sparkContext.defaultParallelism
     features = features.coalesce(min(cores, features.rdd.getNumPartitions())).persist(StorageLevel.MEMORY_AND_DISK)
