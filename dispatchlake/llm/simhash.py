@@ -115,10 +115,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     A row without an id stays only if its whole group has none. The columns are those of ``docs``.
     """
     # Rows with an id sort before those without.
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("name")
+    key = {"unnamed": F.col("doc_id").isNull(), "number": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    name = F.struct(*(value.alias(part) for part, value in key.items()))
     groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits)
-    kept = staged(groups.filter("doc_id = component_id").select(F.col("doc_id").alias("name")).distinct(), "kept-documents")
+    kept = staged(groups.filter("doc_id = component_id").select("doc_id.*").distinct(), "kept-documents")
     # Repeated rows fold into one in each task before the shuffle, however many there are. The
-    # join has the same key, so the texts are shuffled once.
-    packed = docs.select(name.alias("key"), F.struct(*docs.columns).alias("row")).dropDuplicates(["key"])
-    return packed.join(kept, packed.key == kept.name).select("row.*")
+    # join has the same key, in plain columns, so the texts are shuffled once.
+    packed = docs.select(*(value.alias(part) for part, value in key.items()), F.struct(*docs.columns).alias("row"))
+    return packed.dropDuplicates(list(key)).join(kept, list(key)).select("row.*")
