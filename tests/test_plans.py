@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from dispatchlake.functions.timefmt import parse_call_time
 from dispatchlake.operators.ingest import accepted_rows, classify_lines, latest_per_incident
 from dispatchlake.operators.ordering import with_file_line_sequence
 from dispatchlake.plans import feed_jobs, store_jobs
@@ -42,3 +45,7 @@ def test_dense_line_numbering_does_not_sort_the_lines(spark, sf_small):
 def test_superseded_rows_use_no_window_per_incident(spark, sf_small):
     plan = _plan(feed_jobs.superseded_feed_rows(spark, sf_small))
     assert "Window" not in plan
+
+
+def test_call_time_parses_the_day_once(spark):
+    assert _plan(spark.range(1).select(parse_call_time(F.col("id").cast("string")).alias("t"))).count("date_format") == 1
