@@ -1,16 +1,17 @@
 """The states an incident went through: runs of its lines that agree in every field.
 
-One incident can hold a large share of all lines, so its lines are never brought together.
-They are compared inside blocks (a stretch of one feed file); what crosses a block's edge
-comes from a summary of one row per incident and block.
+Most incidents have few lines, which are brought together once and compared there. One incident
+can also hold a large share of all lines; the lines of such a busy incident are never brought
+together. They are compared inside blocks (a stretch of one feed file); what crosses a block's
+edge comes from a summary of one row per incident and block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchlake.schema import CALL_FIELDS
+from dispatchlake.schema import CALL_FIELDS, POSITION_COLUMNS
 from dispatchlake.session import written_once
 
 
@@ -20,11 +21,47 @@ def state_history(accepted: DataFrame, block_lines: int = 100_000) -> DataFrame:
     ``accepted`` has feed_file, line_no and the call fields. Consecutive lines of an incident
     with equal fields form one state; a return to earlier values is a new state. ``lines``
     counts the lines of a state; to_file and to_line_no are null for the incident's last.
+    Incidents with more than ``block_lines`` lines are compared in blocks of so many lines.
     """
-    values = F.struct(*[F.col(f) for f in CALL_FIELDS if f != "incident_id"])
+    accepted = written_once(accepted.select(*POSITION_COLUMNS, *CALL_FIELDS), "accepted-lines")
+    busy = accepted.groupBy("incident_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block_lines)
+    busy = written_once(busy.select("incident_id"), "busy-incidents")
+    states = _states_of_whole_incidents(accepted.join(busy, "incident_id", "left_anti"))
+    states = states.unionByName(_states_in_blocks(accepted.join(busy, "incident_id", "left_semi"), block_lines))
+    return states.select(
+        *[F.col(f) if f == "incident_id" else F.col(f"_state.{f}").alias(f) for f in CALL_FIELDS],
+        "state_no",
+        F.col("_from.file").alias("from_file"),
+        F.col("_from.line_no").alias("from_line_no"),
+        F.col("_to.file").alias("to_file"),
+        F.col("_to.line_no").alias("to_line_no"),
+        "lines",
+    )
+
+
+def _values() -> Column:
+    return F.struct(*[F.col(f) for f in CALL_FIELDS if f != "incident_id"])
+
+
+def _states_of_whole_incidents(accepted: DataFrame) -> DataFrame:
+    """The states of incidents whose lines fit into one task; the lines are shuffled once."""
+    here = F.struct(F.col("feed_file").alias("file"), "line_no")
+    rows = accepted.select("incident_id", here.alias("_at"), _values().alias("_state"))
+    in_order = Window.partitionBy("incident_id").orderBy("_at")
+    rows = rows.withColumn("_before", F.lag("_state").over(in_order))
+    changed = F.coalesce((F.col("_state") != F.col("_before")).cast("bigint"), F.lit(0))
+    rows = rows.withColumn("state_no", F.sum(changed).over(in_order) + 1)
+    states = rows.groupBy("incident_id", "state_no").agg(
+        F.any_value("_state").alias("_state"), F.min("_at").alias("_from"), F.count(F.lit(1)).alias("lines")
+    )
+    return states.withColumn("_to", F.lead("_from").over(Window.partitionBy("incident_id").orderBy("state_no")))
+
+
+def _states_in_blocks(accepted: DataFrame, block_lines: int) -> DataFrame:
+    """The states of busy incidents, whose lines are too many for one task."""
     block = ["incident_id", "feed_file", "_block"]
     rows = accepted.select(
-        "incident_id", "feed_file", F.floor((F.col("line_no") - 1) / block_lines).alias("_block"), "line_no", values.alias("_state")
+        "incident_id", "feed_file", F.floor((F.col("line_no") - 1) / block_lines).alias("_block"), "line_no", _values().alias("_state")
     )
     in_block = Window.partitionBy(*block).orderBy("line_no")
     rows = rows.withColumn("_before", F.lag("_state").over(in_block))
@@ -62,7 +99,7 @@ def state_history(accepted: DataFrame, block_lines: int = 100_000) -> DataFrame:
 
     here = F.struct(F.col("feed_file").alias("file"), F.col("_line").alias("line_no"))
     end = F.when(F.col("_next_line").isNotNull(), F.struct(F.col("feed_file").alias("file"), F.col("_next_line").alias("line_no")))
-    states = (
+    return (
         runs.join(blocks, block)
         .groupBy("incident_id", (F.col("_offset") + F.col("_run")).alias("state_no"))
         .agg(
@@ -72,12 +109,3 @@ def state_history(accepted: DataFrame, block_lines: int = 100_000) -> DataFrame:
             F.sum("_n").alias("lines"),
         )
     )
-    return states.select(
-        *[F.col(f) if f == "incident_id" else F.col(f"_state.{f}").alias(f) for f in CALL_FIELDS],
-        "state_no",
-        F.col("_from.file").alias("from_file"),
-        F.col("_from.line_no").alias("from_line_no"),
-        F.col("_to.file").alias("to_file"),
-        F.col("_to.line_no").alias("to_line_no"),
-        "lines",
-    )

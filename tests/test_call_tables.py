@@ -35,6 +35,13 @@ def test_states_across_blocks_and_files(spark, block_lines):
     ]
 
 
+def test_history_shuffles_the_lines_of_usual_incidents_once(spark):
+    states = state_history(spark.createDataFrame([line("a", 2, "X"), line("b", 2, "X", "Fire")], LINES))
+    usual = states._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "Aggregate" in usual and "Join LeftAnti" in usual and "state-runs" not in usual
+    assert [r.lines for r in states.collect()] == [1, 1]
+
+
 def test_call_time_layouts(spark):
     texts = {
         "01/02/2024 12:05:06 AM": dt.datetime(2024, 1, 2, 0, 5, 6),
