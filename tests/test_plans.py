@@ -9,6 +9,7 @@ from dispatchlake.operators.ingest import accepted_rows, classify_lines, latest_
 from dispatchlake.operators.ordering import with_file_line_sequence
 from dispatchlake.plans import feed_jobs, store_jobs
 from dispatchlake.plans.common import feed_lines
+from dispatchlake.sources.feed import in_even_shares
 
 
 def _plan(df) -> str:
@@ -49,3 +50,13 @@ def test_superseded_rows_use_no_window_per_incident(spark, sf_small):
 
 def test_call_time_parses_the_day_once(spark):
     assert _plan(spark.range(1).select(parse_call_time(F.col("id").cast("string")).alias("t"))).count("date_format") == 1
+
+
+def test_lines_of_one_large_piece_are_shared_out(spark):
+    # Made-up lines, all in one of eight partitions: more pieces than cores, but one holds it all.
+    numbers = F.col("id").alias("line_no")
+    lines = spark.range(1, 200_001, numPartitions=1).select(F.lit("a").alias("feed_file"), numbers, F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    lines = lines.repartition(8, "feed_file")
+    shares = in_even_shares(lines, ["feed_file", "line_no"]).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("line")).collect()
+    assert sum(r.n for r in shares) == 200_000
+    assert max(r.n for r in shares) < 100_000
